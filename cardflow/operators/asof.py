@@ -23,8 +23,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def time_bucket(ts: Column, bucket_seconds: int) -> Column:
-    return F.floor(F.unix_micros(ts.cast("timestamp")) / F.lit(bucket_seconds * 1_000_000))
+def time_position(ts: Column) -> Column:
+    """Microseconds since the epoch, the position used to bucket timestamps."""
+    return F.unix_micros(ts.cast("timestamp"))
 
 
 def asof_join(
@@ -32,60 +33,70 @@ def asof_join(
     right: DataFrame,
     *,
     left_key: Column,
-    left_time: Column,
     right_key: Column,
-    right_time: Column,
+    left_pos: Column,
+    right_pos: Column,
     payload: list[str],
-    bucket_seconds: int = 3600,
+    bucket_width: int,
+    by: list[str] | None = None,
 ) -> DataFrame:
     """Left rows with ``payload`` columns of the latest right row whose key is
-    at or before the left key (null when there is none).
+    at or before the left key, within the same ``by`` group (null when none).
 
     ``left_key`` and ``right_key`` must be comparable (same struct shape);
-    ``left_time``/``right_time`` are the timestamps that choose the bucket
-    and must be monotone in the keys. Every left row is returned once.
+    ``left_pos``/``right_pos`` are numbers, monotone in the keys, that are
+    cut into buckets of ``bucket_width``. Every left row is returned once.
     """
+    by = by or []
+    rby = [F.col(c).alias(f"_by_{c}") for c in by]
     r = right.select(
+        *rby,
         right_key.alias("_rk"),
-        time_bucket(right_time, bucket_seconds).alias("_b"),
+        F.floor(right_pos / F.lit(bucket_width)).alias("_b"),
         *[F.col(c) for c in payload],
-    ).dropDuplicates(["_rk"])
+    ).dropDuplicates([f"_by_{c}" for c in by] + ["_rk"])
+    rkeys = [f"_by_{c}" for c in by]
 
-    in_bucket = Window.partitionBy("_b").orderBy("_rk")
+    in_bucket = Window.partitionBy(*rkeys, "_b").orderBy("_rk")
     intervals = r.withColumn("_next", F.lead("_rk").over(in_bucket))
 
     # Last right row of each bucket, then the last one of any earlier bucket,
     # for every bucket a left row falls in.
-    per_bucket = r.groupBy("_b").agg(
+    per_bucket = r.groupBy(*rkeys, "_b").agg(
         F.max_by(F.struct(*[F.col(c) for c in payload]), F.col("_rk")).alias("_last")
     )
-    l = left.withColumn("_lk", left_key).withColumn("_lb", time_bucket(left_time, bucket_seconds))
-    left_buckets = l.select(F.col("_lb").alias("_b")).distinct()
+    l = left.withColumn("_lk", left_key).withColumn("_lb", F.floor(left_pos / F.lit(bucket_width)))
+    left_buckets = l.select(*[F.col(c).alias(f"_by_{c}") for c in by], F.col("_lb").alias("_b")).distinct()
+    last_type = per_bucket.schema["_last"].dataType
     timeline = (
-        left_buckets.select("_b", F.lit(0).alias("_side"), F.lit(None).cast(per_bucket.schema["_last"].dataType).alias("_last"))
-        .unionByName(per_bucket.select("_b", F.lit(1).alias("_side"), "_last"))
+        left_buckets.select(*rkeys, "_b", F.lit(0).alias("_side"), F.lit(None).cast(last_type).alias("_last"))
+        .unionByName(per_bucket.select(*rkeys, "_b", F.lit(1).alias("_side"), "_last"))
+    )
+    before = Window.partitionBy(*rkeys).orderBy("_b", "_side").rowsBetween(
+        Window.unboundedPreceding, Window.currentRow
     )
-    before = Window.orderBy("_b", "_side").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     carry = (
         timeline.withColumn("_carry", F.last("_last", ignorenulls=True).over(before))
         .where(F.col("_side") == 0)
-        .select(F.col("_b").alias("_cb"), "_carry")
+        .select(*[F.col(k).alias(f"_c{k}") for k in rkeys], F.col("_b").alias("_cb"), "_carry")
     )
 
     ri = intervals.select(
-        F.col("_b").alias("_rb"), "_rk", "_next",
+        *rkeys, F.col("_b").alias("_rb"), "_rk", "_next",
         F.struct(*[F.col(c) for c in payload]).alias("_hit"),
     )
-    matched = l.join(
-        ri,
-        (l["_lb"] == ri["_rb"]) & (ri["_rk"] <= l["_lk"])
-        & (ri["_next"].isNull() | (l["_lk"] < ri["_next"])),
-        "left",
+    cond = (l["_lb"] == ri["_rb"]) & (ri["_rk"] <= l["_lk"]) & (
+        ri["_next"].isNull() | (l["_lk"] < ri["_next"])
     )
-    with_carry = matched.join(carry, matched["_lb"] == carry["_cb"], "left")
+    for c in by:
+        cond = cond & (l[c] == ri[f"_by_{c}"])
+    matched = l.join(ri, cond, "left")
+    ccond = matched["_lb"] == carry["_cb"]
+    for c in by:
+        ccond = ccond & (matched[c] == carry[f"_c_by_{c}"])
+    with_carry = matched.join(carry, ccond, "left")
     chosen = F.coalesce(F.col("_hit"), F.col("_carry"))
-    out = with_carry.select(
-        *[F.col(c) for c in left.columns],
+    return with_carry.select(
+        *[l[c] for c in left.columns],
         *[chosen.getField(c).alias(c) for c in payload],
     )
-    return out

@@ -8,7 +8,7 @@ from pyspark.sql import types as T
 
 from cardflow.functions.money import convert_exact
 from cardflow.functions.rates import page_rate
-from cardflow.operators.asof import asof_join
+from cardflow.operators.asof import asof_join, time_position
 
 # Latest key a left row can hold: a record at time t sees every fetch at t.
 _MAX_ID = 2**63 - 1
@@ -60,11 +60,11 @@ def rate_asof(left: DataFrame, time_col: str, pages: DataFrame, bucket_seconds:
     return asof_join(
         left, rates,
         left_key=F.struct(F.col(time_col).alias("t"), F.lit(_MAX_ID).alias("i")),
-        left_time=F.col(time_col),
+        left_pos=time_position(F.col(time_col)),
         right_key=F.struct(F.col("fetched_at").alias("t"), F.col("fetch_id").alias("i")),
-        right_time=F.col("fetched_at"),
+        right_pos=time_position(F.col("fetched_at")),
         payload=["fetch_id", "rate"],
-        bucket_seconds=bucket_seconds,
+        bucket_width=bucket_seconds * 1_000_000,
     )
 
 
@@ -84,11 +84,11 @@ def outages(pages: DataFrame, bucket_seconds: int = 3600) -> DataFrame:
     keyed = asof_join(
         failed, valid,
         left_key=F.struct(F.col("fetched_at").alias("t"), F.col("fetch_id").alias("i")),
-        left_time=F.col("fetched_at"),
+        left_pos=time_position(F.col("fetched_at")),
         right_key=F.struct(F.col("_vat").alias("t"), F.col("_vid").alias("i")),
-        right_time=F.col("_vat"),
+        right_pos=time_position(F.col("_vat")),
         payload=["_vid", "_vat"],
-        bucket_seconds=bucket_seconds,
+        bucket_width=bucket_seconds * 1_000_000,
     )
     return keyed.groupBy("_vat", "_vid").agg(
         F.min("fetched_at").alias("first_at"),
