@@ -77,6 +77,11 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def is_directory(spark: SparkSession, path: str) -> bool:
+    fs, p, _ = _jvm_fs(spark, path)
+    return bool(fs.exists(p) and fs.getFileStatus(p).isDirectory())
+
+
 def replace_folder(spark: SparkSession, staged: str, target: str) -> None:
     """Swap a completely written folder into place of ``target``.
 
