@@ -23,16 +23,16 @@ ONLINE = "Online Transaction"
 STATUSES = ["malformed", "fraud", "online", "error", "bad_amount", "non_positive", "accepted"]
 
 
-def is_not_fraud(is_fraud: Column = F.col("is_fraud")) -> Column:
-    return is_fraud == NOT_FRAUD
+def is_not_fraud(is_fraud: Column | None = None) -> Column:
+    return (F.col("is_fraud") if is_fraud is None else is_fraud) == NOT_FRAUD
 
 
-def is_in_person(use_chip: Column = F.col("use_chip")) -> Column:
-    return use_chip != ONLINE
+def is_in_person(use_chip: Column | None = None) -> Column:
+    return (F.col("use_chip") if use_chip is None else use_chip) != ONLINE
 
 
-def is_without_error(errors: Column = F.col("errors")) -> Column:
-    return errors == ""
+def is_without_error(errors: Column | None = None) -> Column:
+    return (F.col("errors") if errors is None else errors) == ""
 
 
 def exclude_fraud(df: DataFrame) -> DataFrame:
@@ -64,8 +64,9 @@ def project_processed(df: DataFrame) -> DataFrame:
     return df.select(*PROCESSED_TEXT_COLUMNS)
 
 
-def status(amount_usd: Column = F.col("amount_usd")) -> Column:
+def status(amount_usd: Column | None = None) -> Column:
     """The first rule a row fails, or 'accepted'."""
+    amount_usd = F.col("amount_usd") if amount_usd is None else amount_usd
     return (
         F.when(
             F.col("is_fraud").isNull() | F.col("use_chip").isNull() | F.col("errors").isNull(),
