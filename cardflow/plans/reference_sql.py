@@ -160,7 +160,7 @@ GROUP BY 1, 2, 3
 RATE_HOURLY_SUMMARY_SQL = f"""
 SELECT date_trunc('hour', fetched_at) AS hour, count(*) AS fetches, count(rate) AS valid,
   min(rate) AS min_rate, max(rate) AS max_rate,
-  arg_max(rate, {'t': fetched_at, 'i': fetch_id}) FILTER (WHERE rate IS NOT NULL) AS last_rate
+  arg_max(rate, {{'t': fetched_at, 'i': fetch_id}}) FILTER (WHERE rate IS NOT NULL) AS last_rate
 FROM (SELECT DISTINCT fetch_id, fetched_at, http_status, {_RATE} AS rate FROM rate_pages) AS r
 GROUP BY 1
 """
