@@ -38,6 +38,9 @@ CSV_READ_OPTIONS = {
     "ignoreTrailingWhiteSpace": "false",
     "mode": "PERMISSIVE",
     "encoding": "UTF-8",
+    # Only an unquoted empty field is null; a quoted "" reads as ''.
+    "nullValue": "\u0000",
+    "emptyValue": "",
 }
 
 STORE_TEXT_SCHEMA = T.StructType(
