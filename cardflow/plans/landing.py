@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from cardflow.operators import landing as ops
 from cardflow.sources.tables import read_table
 from cardflow.sources.topic import Topic, write_topic
-from cardflow.sources.workspace import new_work_dir
+from cardflow.sources.workspace import checkpoint_root, new_work_dir
 
 
 def landing_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -38,7 +38,9 @@ def ingest_landing_files(spark: SparkSession, tables_dir: str, topic: Topic | No
     the published records with their file and first line number.
     """
     lines = landing_lines(spark, tables_dir)
-    messages = ops.to_messages(ops.good_transactions(lines))
+    # Records are assembled once; the topic write and the result reuse them.
+    checkpoint_root(spark)
+    messages = ops.to_messages(ops.good_transactions(lines)).checkpoint()
     topic = topic or Topic("card-txn", path=new_work_dir(spark, "topic"))
     write_topic(messages.select("value"), topic)
     ops.file_report(lines).write.mode("overwrite").parquet(report_path or new_work_dir(spark, "landing-report"))

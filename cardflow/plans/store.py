@@ -133,6 +133,8 @@ def replay_committed_batches(spark: SparkSession, tables_dir: str, run_id: str |
     commits = read_table(spark, tables_dir, "offset_commits")
     pages = read_table(spark, tables_dir, "rate_pages")
     rows, skipped = batches.replay(records, commits, pages, run_id)
+    checkpoint_root(spark)
+    rows = rows.checkpoint()
     store = store or new_work_dir(spark, "store")
     write_batches(rows, store)
     skipped.write.mode("overwrite").parquet(f"{store}/_skipped_batches")
