@@ -9,11 +9,10 @@ on a cluster the setting is required.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_DIR_KEY = "spark.checkpoint.dir"
 
@@ -41,6 +40,17 @@ def new_work_dir(spark: SparkSession, purpose: str) -> str:
     """A new, unused folder path under the shared root for one run of a job."""
     root = checkpoint_root(spark)
     path = f"{root}/cardflow/{purpose}/{uuid.uuid4().hex}"
-    if "://" not in path or path.startswith("file:"):
-        os.makedirs(path.replace("file:", "", 1), exist_ok=True)
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).mkdirs(folder)
     return path
+
+
+def written(df: DataFrame, purpose: str) -> DataFrame:
+    """``df`` computed once, written as Parquet under the shared root and read back.
+
+    Later steps then start from files that every executor can read: neither a lost
+    executor nor a second use computes the rows again.
+    """
+    path = f"{new_work_dir(df.sparkSession, purpose)}/rows"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -123,3 +123,16 @@ def test_connected_components_match_union_find(spark):
     df = spark.createDataFrame(edges, "src string, dst string")
     got = graph.with_component_size(graph.connected_components(df)).collect()
     assert {r.node: (r.component, r.size) for r in got} == want
+
+
+def test_long_chain_is_one_component(spark):
+    chain = [(i, i + 1) for i in range(1, 3000)]
+    random.Random(3).shuffle(chain)
+    got = graph.connected_components(spark.createDataFrame(chain, "src long, dst long"))
+    assert {(r.node, r.component) for r in got.collect()} == {(i, 1) for i in range(1, 3001)}
+
+
+def test_large_star_loops_and_nulls(spark):
+    edges = [(7, n) for n in range(8, 5000)] + [(1, 1), (2, None), (None, None)]
+    got = graph.connected_components(spark.createDataFrame(edges, "src long, dst long"))
+    assert {(r.node, r.component) for r in got.collect()} == {(1, 1), (7, 7)} | {(n, 7) for n in range(8, 5000)}
