@@ -11,7 +11,9 @@ bits, so only fingerprints close in the embedding need an exact comparison. Clos
 ones are found with a grid: the segments are dealt to ``blocks`` blocks, a
 distance of ``max_bits`` touches at most that many blocks, and so two close
 fingerprints share a cell of the grid that leaves those blocks out. More blocks
-mean more rows and fewer comparisons.
+mean more rows and fewer chance meetings in a cell: with 8, two unrelated
+fingerprints meet in a given cell about once in seven million times. The result
+does not depend on their number.
 """
 
 from __future__ import annotations
@@ -115,7 +117,7 @@ def _tree_links(max_bits: int):
     return search
 
 
-def fingerprint_links(fingerprints: DataFrame, max_bits: int = 4, blocks: int = 7) -> DataFrame:
+def fingerprint_links(fingerprints: DataFrame, max_bits: int = 4, blocks: int = 8) -> DataFrame:
     """Links (a, b) between distinct fingerprints that connect all those within ``max_bits`` bits.
 
     Every link joins two fingerprints within the distance. In crowded cells some such pairs are
@@ -143,7 +145,7 @@ def fingerprint_links(fingerprints: DataFrame, max_bits: int = 4, blocks: int =
     return pairs.unionByName(trees).distinct()
 
 
-def near_duplicates(docs: DataFrame, shingle: int = 4, max_bits: int = 4, blocks: int = 7) -> DataFrame:
+def near_duplicates(docs: DataFrame, shingle: int = 4, max_bits: int = 4, blocks: int = 8) -> DataFrame:
     """(doc_id, fingerprint, component_id) for every row of ``docs``.
 
     ``component_id`` is the smallest ``doc_id`` among the documents reachable over links of at most
