@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardflow.llm import simhash
+from cardflow.llm import language, line_quality, mixing, passage_quality, reference_parse, simhash, suffix_repeats
 from cardflow.sources.tables import read_table
 
 
@@ -13,3 +13,50 @@ def simhash_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of near-duplicate documents: 4-word shingles, at most 4 differing fingerprint bits."""
     found = simhash.near_duplicates(read_table(spark, tables_dir, "documents"), shingle=4, max_bits=4)
     return found.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def line_quality_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Base figures of every document and whether the quality rules keep it."""
+    docs = read_table(spark, tables_dir, "documents")
+    model = line_quality.learn_lines(docs, read_table(spark, tables_dir, "labels"))
+    return line_quality.quality_report(docs, model).select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "content_words")
+
+
+def repeated_byte_strings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What remains of every document without the 400-byte strings that occur more than once."""
+    cut = suffix_repeats.remove_repeats(read_table(spark, tables_dir, "documents"), length=400)
+    return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def copied_word_windows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What remains of every document without 20-word windows that occur earlier, and where these come from."""
+    cut = reference_parse.remove_copied(read_table(spark, tables_dir, "documents"), length=20)
+    return cut.select("doc_id", "n_words", "n_removed", F.sha2(F.col("kept").cast("binary"), 256).alias("kept_sha256"), "factors")
+
+
+def _in_fold(folds: int, fold: int) -> Column:
+    """Whether a document belongs to the given one of ``folds`` folds, by a checksum of its id."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds == fold
+
+
+def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The language of every document, learned from two thirds of them."""
+    docs = read_table(spark, tables_dir, "documents")
+    model = language.learn(docs.where(~_in_fold(3, 1)))
+    return language.identify(docs, model).select(
+        "doc_id", _in_fold(3, 1).alias("held_out"), "lang_pred", "score", "accepted")
+
+
+def document_quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The quality score of every document, learned from the labels of three quarters of them."""
+    docs = read_table(spark, tables_dir, "documents")
+    model = passage_quality.learn(docs, read_table(spark, tables_dir, "labels").where(~_in_fold(4, 2)))
+    return passage_quality.score_documents(docs, model).select(
+        "doc_id", _in_fold(4, 2).alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
+
+
+def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How often a mix of all sources at their target weights takes every document."""
+    return mixing.mix(read_table(spark, tables_dir, "documents")).select(
+        "doc_id", "size", "source_size", "target", "taken", "source", "copies")
