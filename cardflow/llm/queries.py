@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardflow.llm import language, line_quality, mixing, passage_quality, reference_parse, simhash, suffix_repeats
+from cardflow.llm import (benchmark_leaks, language, line_quality, mixing, passage_quality, personal_data, reference_parse,
+                          simhash, suffix_repeats, template_lines)
 from cardflow.sources.tables import read_table
 
 
@@ -23,6 +24,27 @@ def line_quality_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "content_words")
 
 
+def personal_data_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Personal data in every document: how many spans of each kind, and where they lie."""
+    found = personal_data.find_personal_data(read_table(spark, tables_dir, "documents"))
+    by_rule = F.filter("spans", lambda s: s["kind"].isin(*personal_data.BY_RULE))
+
+    def places(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    counts = [F.size(F.filter("spans", lambda s, kind=kind: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+              for kind in personal_data.BY_RULE]
+    return found.select("doc_id", *counts, F.sha2(places(by_rule).cast("binary"), 256).alias("base_sha256"),
+                        places(F.col("spans")).alias("spans"))
+
+
+def boilerplate_line_removal(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What remains of every document without lines whose template recurs across documents."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    return template_lines.without_boilerplate(docs).select(
+        "doc_id", "dropped_lines", F.length("text").alias("kept_chars"), F.sha2(F.col("text").cast("binary"), 256).alias("kept_sha256"))
+
+
 def repeated_byte_strings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What remains of every document without the 400-byte strings that occur more than once."""
     cut = suffix_repeats.remove_repeats(read_table(spark, tables_dir, "documents"), length=400)
@@ -35,6 +57,11 @@ def copied_word_windows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cut.select("doc_id", "n_words", "n_removed", F.sha2(F.col("kept").cast("binary"), 256).alias("kept_sha256"), "factors")
 
 
+def benchmark_leak_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The benchmark questions that documents hold, also with other names and numbers."""
+    return benchmark_leaks.find_leaks(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"))
+
+
 def _in_fold(folds: int, fold: int) -> Column:
     """Whether a document belongs to the given one of ``folds`` folds, by a checksum of its id."""
     return F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds == fold
