@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cardflow.llm.expressions import let, same_text
+from cardflow.llm.expressions import let, same_text, sent_if_small
 from cardflow.sources.workspace import written
 
 WINDOW = 8
@@ -26,7 +26,7 @@ STEP = 3
 COVERED = 13
 #: Fewest words of a benchmark window that are not slots.
 PLAIN = 3
-#: Most benchmark windows that are sent to every executor, about 40 bytes each.
+#: Most windows of the benchmark, or documents to look at again, that are sent to every executor, about 40 bytes each.
 BROADCAST_WINDOWS = 1_000_000
 
 UNITS = ("km m cm mm mi ft in kg g mg lb oz l ml h min s ms mph hours hour minutes minute seconds second days day weeks week "
@@ -98,13 +98,13 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     that repeat an id count together. Other columns are ignored.
     """
     texts = docs.where("text IS NOT NULL").select("doc_id", F.xxhash64("text").alias("code"), "text")
-    index = written(question_windows(benchmark), "question-windows")
-    index = F.broadcast(index) if index.count() <= BROADCAST_WINDOWS else index
+    index = sent_if_small(written(question_windows(benchmark), "question-windows"), BROADCAST_WINDOWS)
     windows = texts.select("doc_id", "code", F.inline(_windows(F.col("text"), STEP)).alias("place", "window"))
     found = written(windows.join(index, "window").select("doc_id", "code", "item_id", (F.col("place") - F.col("at")).alias("ahead"))
                     .distinct(), "leak-candidates")
 
-    w, d = found.select("doc_id", "code").distinct().alias("w"), texts.alias("d")
+    holding = written(found.select("doc_id", "code").distinct(), "leak-texts")
+    w, d = sent_if_small(holding, BROADCAST_WINDOWS).alias("w"), texts.alias("d")
     held = d.join(w, same_text("d", "w"), "left_semi")
     held = held.dropDuplicates(["doc_id", "code"]).select("doc_id", "code", words_of(F.col("text")).alias("words")).alias("h")
     asked = benchmark.where("text IS NOT NULL").groupBy("item_id").agg(F.min("text").alias("text")).select(

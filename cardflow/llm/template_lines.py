@@ -15,13 +15,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cardflow.llm.expressions import let, same_text
+from cardflow.llm.expressions import let, same_text, sent_if_small
 from cardflow.sources.workspace import written
 
 LEADING = 3
 FIXED_SHARE = 0.6
 #: Part of a document's characters that may stand in recurring lines if it is to count as original.
 SHARED_PART = 0.5
+#: Most documents to look at again whose line numbers are sent to every executor.
+BROADCAST_TEXTS = 200_000
 
 
 _SPACE = r"[\x20\x09-\x0D]"
@@ -45,11 +47,11 @@ def _lines(docs: DataFrame) -> DataFrame:
 def _templates(docs: DataFrame, kinds: DataFrame, min_docs: int) -> DataFrame:
     """(leaf, line, template) for the lines of ``kinds`` that share a leaf with others and a template remains of."""
     several = kinds.groupBy("leaf").agg(F.count(F.lit(1)).alias("kinds")).where("kinds > 1").select("leaf")
-    wanted = (kinds.join(several, "leaf").groupBy("place.doc_id", "place.code")
-              .agg(F.collect_list(F.struct("leaf", "line", "docs", "place.at")).alias("wanted")).alias("w"))
-    held = docs.dropDuplicates(["doc_id", "code"]).alias("d").join(wanted, same_text("d", "w"))
+    wanted = written(kinds.join(several, "leaf").groupBy("place.doc_id", "place.code")
+                     .agg(F.collect_list(F.struct("leaf", "line", "docs", "place.at")).alias("wanted")), "lines-to-compare")
+    held = docs.alias("d").join(sent_if_small(wanted, BROADCAST_TEXTS).alias("w"), same_text("d", "w"))
     texts = held.select(F.inline(let(F.split("text", "\n"), lambda lines: F.transform("wanted", lambda w: F.struct(
-        w["leaf"].alias("leaf"), w["line"].alias("line"), w["docs"].alias("docs"), F.get(lines, w["at"]).alias("text"))))))
+        w["leaf"].alias("leaf"), w["line"].alias("line"), w["docs"].alias("docs"), F.get(lines, w["at"]).alias("text")))))).dropDuplicates(["leaf", "line"])
     words = written(texts.select("leaf", "line", "docs", F.posexplode(_words(F.col("text"))).alias("at", "word")), "template-words")
     fixed = (words.groupBy("leaf", "at", "word").agg(F.sum("docs").alias("docs")).where(F.col("docs") >= min_docs)
              .select("leaf", "at", "word", F.lit(True).alias("fixed")))
