@@ -32,8 +32,8 @@ def personal_data_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
     def places(spans: Column) -> Column:
         return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
 
-    counts = [F.size(F.filter("spans", lambda s, kind=kind: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
-              for kind in personal_data.BY_RULE]
+    kinds = F.col("spans.kind")
+    counts = [(F.size(kinds) - F.size(F.array_remove(kinds, kind))).cast("long").alias(f"n_{kind}") for kind in personal_data.BY_RULE]
     return found.select("doc_id", *counts, F.sha2(places(by_rule).cast("binary"), 256).alias("base_sha256"),
                         places(F.col("spans")).alias("spans"))
 
