@@ -56,3 +56,14 @@ def event_time(date: Column, time: Column) -> Column:
         date.isNotNull() & minutes.isNotNull(),
         F.timestamp_add("MINUTE", minutes, date.cast(T.TimestampNTZType())),
     )
+
+
+def utc_hour(time: Column) -> Column:
+    """The start of a timestamp's hour in UTC, whatever the session's time zone."""
+    hour = F.lit(3_600_000_000)
+    return F.timestamp_micros(F.floor(F.unix_micros(time.cast("timestamp")) / hour) * hour)
+
+
+def utc_date(time: Column) -> Column:
+    """A timestamp's date in UTC, whatever the session's time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_micros(time.cast("timestamp")) / F.lit(86_400_000_000)).cast("int"))

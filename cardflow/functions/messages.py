@@ -60,6 +60,15 @@ def parse_payload(text: Column) -> Column:
     return F.from_json(text, _PARSE_SCHEMA, _PARSE_OPTIONS)
 
 
+def parsed_once(value: Column) -> Column:
+    """The parsed payload of raw bytes as column ``_p``.
+
+    It comes out of a generator: Spark copies a plain expression into every
+    filter and column that uses it, and would parse each record many times.
+    """
+    return F.inline(F.array(F.struct(parse_payload(decode_value(value)).alias("_p"))))
+
+
 def payload_columns(parsed: Column) -> list[Column]:
     """The 15 transaction columns of a parsed payload, null when unreadable."""
     readable = parsed.isNotNull() & parsed.getField(CORRUPT).isNull()
@@ -73,11 +82,8 @@ def parse_messages(records: DataFrame, keep: list[str] | None = None) -> DataFra
     """Topic records to the 15 transaction columns, one row per record.
 
     ``keep`` names record columns to carry along (for example partition and
-    offset). The payload is parsed once and flattened from a single struct,
-    so filters on the fields do not re-run the parser.
+    offset). Filters on the fields do not run the parser again.
     """
     keep = keep or []
-    parsed = records.select(
-        *keep, parse_payload(decode_value(F.col("value"))).alias("_p")
-    )
+    parsed = records.select(*keep, parsed_once(F.col("value")))
     return parsed.select(*keep, *payload_columns(F.col("_p")))

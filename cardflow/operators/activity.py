@@ -4,17 +4,16 @@ One user can make a large share of all transactions, so nothing here groups
 or sorts a card's raw rows. Rows are first counted per (card, minute); a
 card has at most one such row per minute of the calendar, whatever its
 volume. Velocity windows are found by a self-join on 10-minute buckets, and
-sessions by chunked running aggregates over the minute rows.
+sessions by one window over a card's minute rows. A null card is a card.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cardflow.functions.dates import calendar_date, event_time
-from cardflow.operators.scan import running_aggregate
 
 CARD = ["user_id", "card"]
 
@@ -47,7 +46,7 @@ def velocity_alerts(accepted: DataFrame, span_minutes: int = 10, threshold: int
         earlier["_em"] >= here["minute"] - span_minutes
     )
     for c in CARD:
-        cond = cond & (here[c] == earlier[f"_e_{c}"])
+        cond = cond & here[c].eqNullSafe(earlier[f"_e_{c}"])
     counted = here.join(earlier, cond).groupBy(*CARD, "minute").agg(F.sum("_en").alias("txn_count"))
     return counted.where(F.col("txn_count") >= threshold).select(
         *CARD, minute_to_ts(F.col("minute")).alias("at"), "txn_count"
@@ -60,11 +59,10 @@ def sessions(classified: DataFrame, gap_minutes: int = 30) -> DataFrame:
     per_minute = with_event_minute(classified).groupBy(*CARD, "minute").agg(
         F.count(F.lit(1)).alias("n"), F.count(F.when(F.col("status") == "accepted", 1)).alias("a")
     )
-    with_prev = running_aggregate(per_minute, CARD, "minute", "minute", "_prev", "max", inclusive=False)
-    starts = with_prev.withColumn(
-        "_start", F.when(F.col("_prev").isNull() | (F.col("minute") - F.col("_prev") > gap_minutes), 1).otherwise(0)
-    )
-    numbered = running_aggregate(starts, CARD, "minute", "_start", "_session", "sum", inclusive=True)
+    in_order = Window.partitionBy(*CARD).orderBy("minute")
+    pause = F.col("minute") - F.lag("minute").over(in_order)
+    starts = per_minute.withColumn("_start", F.when(pause <= gap_minutes, 0).otherwise(1))
+    numbered = starts.withColumn("_session", F.sum("_start").over(in_order))
     return numbered.groupBy(*CARD, "_session").agg(
         minute_to_ts(F.min("minute")).alias("session_start"),
         minute_to_ts(F.max("minute")).alias("session_end"),

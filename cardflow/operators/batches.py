@@ -13,12 +13,11 @@ from pyspark.sql import functions as F
 from cardflow.functions import messages as msg
 from cardflow.functions.money import convert_exact
 from cardflow.operators import rules
-from cardflow.operators.asof import asof_join
 from cardflow.operators.checkpoint import committed, runs
 from cardflow.operators.rates import rate_asof
 from cardflow.schema import PROCESSED_TEXT_COLUMNS
 
-OFFSET_BUCKET = 1 << 20
+OFFSET_BLOCK = 64
 
 
 def committed_ranges(commits: DataFrame, run_id: str | None = None) -> DataFrame:
@@ -30,20 +29,22 @@ def committed_ranges(commits: DataFrame, run_id: str | None = None) -> DataFrame
 
 
 def records_in_ranges(records: DataFrame, ranges: DataFrame) -> DataFrame:
-    """Records tagged with the batch whose range holds their offset.
+    """Records tagged with every batch whose range holds their offset.
 
-    An as-of join per partition on the offset (the range starting at or
-    before it), then a check against the range's end: no record is compared
-    with every range of its partition.
+    Ranges are cut into blocks of ``OFFSET_BLOCK`` offsets, so a record only
+    meets the ranges of its own block. An empty range holds no record; a
+    record in two ranges appears once for each.
     """
-    tagged = asof_join(
-        records, ranges.select("partition", "start_offset", "end_offset", "batch_id", "run_id", "trigger_at"),
-        left_key=F.col("offset"), right_key=F.col("start_offset"),
-        left_pos=F.col("offset"), right_pos=F.col("start_offset"),
-        payload=["batch_id", "run_id", "end_offset", "trigger_at"],
-        bucket_width=OFFSET_BUCKET, by=["partition"],
+    last = F.floor((F.col("end_offset") - 1) / OFFSET_BLOCK)
+    blocks = ranges.where(F.col("end_offset") > F.col("start_offset")).select(
+        F.col("partition").alias("_partition"), "start_offset", "end_offset", "batch_id", "run_id", "trigger_at",
+        F.explode(F.sequence(F.floor(F.col("start_offset") / OFFSET_BLOCK), last)).alias("_block"),
     )
-    return tagged.where(F.col("batch_id").isNotNull() & (F.col("offset") < F.col("end_offset")))
+    held = (
+        (F.col("partition") == F.col("_partition")) & (F.floor(F.col("offset") / OFFSET_BLOCK) == F.col("_block"))
+        & (F.col("offset") >= F.col("start_offset")) & (F.col("offset") < F.col("end_offset"))
+    )
+    return records.join(blocks, held).drop("_partition", "_block", "start_offset")
 
 
 def batch_rates(ranges: DataFrame, pages: DataFrame) -> DataFrame:

@@ -72,7 +72,11 @@ def tiling_problems(commits: DataFrame) -> DataFrame:
 
 
 def replayed_batches(commits: DataFrame) -> DataFrame:
-    """Batches attempted more than once or never committed, with record counts."""
+    """Batches attempted more than once or never committed, with record counts.
+
+    A log row shipped twice counts once.
+    """
+    commits = commits.distinct()
     ranges = commits.select("run_id", "batch_id", "partition", "start_offset", "end_offset").distinct()
     records = ranges.groupBy("run_id", "batch_id").agg(
         F.sum(F.col("end_offset") - F.col("start_offset")).alias("records")

@@ -22,6 +22,10 @@ from cardflow.functions.money import parse_amount
 CATEGORICAL = ["use_chip", "mcc", "merchant_state", "errors"]
 
 
+#: Text features are hashed to this many categories, whatever the number of their values.
+CATEGORIES = 500
+
+
 def labelled(df: DataFrame) -> DataFrame:
     """Rows labelled exactly 'Yes' or 'No' with a valid date, with ``label``
     and ``date``."""
@@ -44,19 +48,19 @@ def with_features(df: DataFrame) -> DataFrame:
         .withColumn("f_weekday", F.dayofweek("date").cast(T.DoubleType()))
         .withColumn("f_error", (F.coalesce(F.col("errors"), F.lit("")) != "").cast(T.DoubleType()))
         .withColumn("f_online", F.coalesce((F.col("merchant_city") == "ONLINE").cast(T.DoubleType()), F.lit(0.0)))
-        .fillna("", subset=CATEGORICAL)
+        .withColumns({f"c_{c}": F.pmod(F.xxhash64(F.coalesce(c, F.lit(""))), F.lit(CATEGORIES)).cast("string") for c in CATEGORICAL})
     )
 
 
 def fraud_pipeline(max_iter: int = 20, max_depth: int = 5, seed: int = 7) -> Pipeline:
     indexers = [
-        StringIndexer(inputCol=c, outputCol=f"i_{c}", handleInvalid="keep", stringOrderType="frequencyDesc")
+        StringIndexer(inputCol=f"c_{c}", outputCol=f"i_{c}", handleInvalid="keep", stringOrderType="frequencyDesc")
         for c in CATEGORICAL
     ]
     numeric = ["f_amount", "f_amount_missing", "f_hour", "f_weekday", "f_error", "f_online"]
     assembler = VectorAssembler(inputCols=numeric + [f"i_{c}" for c in CATEGORICAL], outputCol="features")
     gbt = GBTClassifier(labelCol="label", featuresCol="features", maxIter=max_iter, maxDepth=max_depth,
-                        maxBins=512, seed=seed)
+                        maxBins=CATEGORIES + 12, seed=seed)
     return Pipeline(stages=[*indexers, assembler, gbt])
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from cardflow.functions.dates import utc_date, utc_hour
 from cardflow.functions.money import convert_exact
 from cardflow.functions.rates import page_rate
 from cardflow.operators.asof import asof_join, time_position
@@ -34,7 +35,7 @@ def valid_rates(pages: DataFrame) -> DataFrame:
 
 
 def hourly_summary(pages: DataFrame) -> DataFrame:
-    rates = fetch_rates(pages).withColumn("hour", F.date_trunc("hour", "fetched_at"))
+    rates = fetch_rates(pages).withColumn("hour", utc_hour(F.col("fetched_at")))
     valid = F.col("rate").isNotNull()
     return rates.groupBy("hour").agg(
         F.count(F.lit(1)).alias("fetches"),
@@ -48,7 +49,7 @@ def hourly_summary(pages: DataFrame) -> DataFrame:
 def fetch_status_counts(pages: DataFrame) -> DataFrame:
     rates = fetch_rates(pages)
     return rates.groupBy(
-        F.to_date("fetched_at").alias("date"), "http_status",
+        utc_date(F.col("fetched_at")).alias("date"), "http_status",
         F.col("rate").isNotNull().alias("has_rate"),
     ).agg(F.count(F.lit(1)).alias("fetches"))
 

@@ -3,7 +3,7 @@ quantiles and heavy hitters."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -55,10 +55,14 @@ def stratified_sample(df: DataFrame, stratum: str, fractions: dict[str, float],
                       seed: int) -> DataFrame:
     """Each row kept independently with its stratum's fraction (Bernoulli).
 
-    The draw is ``rand(seed)`` per row, so the same input and seed give the
-    same rows, and identical rows are drawn independently.
+    The draw is a hash of the row, the seed and the row's number among
+    identical ones, so the same rows and seed give the same sample however
+    the files are split.
     """
     fraction = F.lit(default).cast(T.DoubleType())
     for k, v in fractions.items():
         fraction = F.when(F.col(stratum) == k, F.lit(float(v))).otherwise(fraction)
-    return df.where(F.rand(seed) < fraction)
+    drawn = df.withColumn("_row", F.xxhash64(F.lit(seed), *[F.coalesce(F.concat(F.lit("="), F.col(c).cast("string")), F.lit("")) for c in df.columns]))
+    alike = F.row_number().over(Window.partitionBy("_row").orderBy("_row"))
+    draw = F.pmod(F.xxhash64("_row", alike), F.lit(1 << 30)) / F.lit(1 << 30)
+    return drawn.withColumn("_draw", draw).where(F.col("_draw") < fraction).drop("_row", "_draw")

@@ -31,13 +31,15 @@ def publish_snapshot(spark: SparkSession, records: DataFrame, target: str, parti
     """Replace the snapshot at ``target`` with a compacted copy of ``records``.
 
     Writes nothing when there are no records. The new copy is written
-    beside the target and swapped in only once complete.
+    beside the target and swapped in only once complete. It has ``partitions``
+    files, or as many as Spark's advisory partition size asks for.
     """
+    if any(f"{target.rstrip('/')}/" in f"{file}/" for file in records.inputFiles()):
+        raise ValueError(f"the snapshot would replace its own input at {target}")
     if records.isEmpty():
         return False
     data = records.select(*PROCESSED_COLUMNS)
-    if partitions:
-        data = data.repartition(partitions)
+    data = data.repartition(partitions) if partitions else data.hint("rebalance")
     sink.write_replacing(spark, lambda path: sink.write_store(data, path), target)
     return True
 
@@ -75,14 +77,16 @@ def merge_daily_increment(spark: SparkSession, saved: str, increment: DataFrame)
 
 
 def merge_daily_stats_increment(spark: SparkSession, tables_dir: str, saved: str | None = None) -> DataFrame:
-    """Save daily statistics of the base store files, then merge in those of
-    the batch folders written since, without recomputing the base."""
+    """Merge daily statistics of the batch folders into the table ``saved``,
+    without recomputing what it holds. Without ``saved``, a new table is
+    first filled from the base store files."""
     records = ops.typed_amount(store_records(spark, tables_dir))
     is_increment = F.col("file_path").contains("batch=")
     base = stats.period_stats(records.where(~is_increment), "day")
     increment = stats.period_stats(records.where(is_increment), "day")
-    saved = saved or f"{new_work_dir(spark, 'stats')}/daily_stats"
-    base.write.mode("overwrite").parquet(saved)
+    if saved is None:
+        saved = f"{new_work_dir(spark, 'stats')}/daily_stats"
+        base.write.parquet(saved)
     return merge_daily_increment(spark, saved, increment)
 
 
@@ -164,7 +168,8 @@ def append_store_batch(spark: SparkSession, tables_dir: str, run_id: str | None
     stored = spark.read.schema(sink.STORE_TEXT_SCHEMA).options(**sink.CSV_READ_OPTIONS).csv(store)
     if "batch" not in stored.columns:
         return spark.createDataFrame([], one.select(*PROCESSED_COLUMNS).schema)
-    mine = stored.join(one.select(F.col("batch_id").alias("batch")).distinct(), "batch")
+    wanted = one.select(F.col("run_id").alias("_run"), F.col("batch_id").alias("_batch")).distinct()
+    mine = stored.join(wanted, (F.col("run").cast("string") == F.col("_run")) & (F.col("batch") == F.col("_batch")))
     return mine.select(
         *[F.col(n).alias(c) for n, c in zip(sink.STORE_HEADER[:-1], PROCESSED_TEXT_COLUMNS)],
         F.col("Amount_VND").cast(VND_TYPE).alias("amount_vnd"),

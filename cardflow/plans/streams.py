@@ -9,13 +9,15 @@ processing-time trigger.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardflow.operators.checkpoint import resume_offsets
 from cardflow.plans.transactions import REPORT_RATE
 from cardflow.schema import PROCESSED_COLUMNS, TOPIC_SCHEMA
-from cardflow.sources.store import is_directory
+from cardflow.sources.store import is_directory, path_exists
 from cardflow.sources.tables import read_table, table_path
 from cardflow.sources.workspace import new_work_dir
 from cardflow.streaming import jobs
@@ -59,13 +61,17 @@ def stream_store_batch_rates(spark: SparkSession, tables_dir: str, run_id: str =
     _run(jobs.start_store(topic_stream(spark, tables_dir), _pages_loader(spark, tables_dir),
                           f"{work}/store", f"{work}/checkpoint", run_id, trigger=DRAIN,
                           on_missing_rate=on_missing_rate))
-    return jobs.read_ledger(spark, f"{work}/store")
+    return jobs.read_ledger(spark, f"{work}/store", run_id)
 
 
 def resume_stream_after_stop(spark: SparkSession, tables_dir: str, run_id: str | None = None,
-                             on_missing_rate: str = "fail") -> DataFrame:
+                             on_missing_rate: str = "fail", store: str | None = None) -> DataFrame:
     """Restart the storing stream after a stop: read the run's checkpoint
-    first, then process exactly the records no committed batch has read."""
+    first, then process exactly the records no committed batch has read.
+
+    They are appended to ``store`` (a new one by default) under a run of their
+    own, so no batch written before is touched.
+    """
     commits = read_table(spark, tables_dir, "offset_commits")
     offsets = resume_offsets(commits, read_table(spark, tables_dir, "txn_messages").select("partition", "offset"), run_id)
     starts = offsets.select(F.col("partition").alias("_p"), "resume_offset")
@@ -73,9 +79,10 @@ def resume_stream_after_stop(spark: SparkSession, tables_dir: str, run_id: str |
     unread = stream.join(starts, (stream["partition"] == starts["_p"]) & (stream["offset"] >= starts["resume_offset"]))
     unread = unread.drop("_p", "resume_offset")
     work = new_work_dir(spark, "resume")
-    _run(jobs.start_store(unread, _pages_loader(spark, tables_dir), f"{work}/store", f"{work}/checkpoint",
-                          run_id or "resumed", trigger=DRAIN, on_missing_rate=on_missing_rate))
-    return jobs.read_ledger(spark, f"{work}/store")
+    store, resumed = store or f"{work}/store", f"{run_id or 'latest'}-resumed-{uuid.uuid4().hex}"
+    _run(jobs.start_store(unread, _pages_loader(spark, tables_dir), store, f"{work}/checkpoint",
+                          resumed, trigger=DRAIN, on_missing_rate=on_missing_rate))
+    return jobs.read_ledger(spark, store, resumed)
 
 
 def stream_status_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -99,10 +106,7 @@ def stream_watermarked_windows(spark: SparkSession, tables_dir: str, delay: str
     work = new_work_dir(spark, "window-stream")
     _run(jobs.start_append(jobs.watermarked_windows(topic_stream(spark, tables_dir), delay),
                            f"{work}/result", f"{work}/checkpoint", trigger=DRAIN))
-    try:
-        return spark.read.parquet(f"{work}/result").select(
-            "window_start", "window_end", "records", "accepted", "accepted_usd"
-        )
-    except Exception:
-        empty = jobs.watermarked_windows(read_table(spark, tables_dir, "txn_messages").limit(0), delay)
-        return empty
+    if not path_exists(spark, f"{work}/result"):
+        return jobs.watermarked_windows(read_table(spark, tables_dir, "txn_messages").limit(0), delay)
+    schema = jobs.watermarked_windows(read_table(spark, tables_dir, "txn_messages"), delay).schema
+    return spark.read.schema(schema).parquet(f"{work}/result")

@@ -19,11 +19,13 @@ from cardflow.functions import messages as msg
 from cardflow.functions.dates import calendar_date, event_time
 from cardflow.functions.money import convert_exact
 from cardflow.operators import landing, rules
-from cardflow.schema import PROCESSED_COLUMNS, PROCESSED_TEXT_COLUMNS
+from cardflow.schema import PROCESSED_COLUMNS, PROCESSED_TEXT_COLUMNS, STORE_SCHEMA
 from cardflow.sources import store as sink
 from cardflow.streaming.transforms import kept_records, priced_at_send_time
 
 STORE_TRIGGER = "6 seconds"
+LEDGER_SCHEMA = T.StructType([
+    T.StructField("partition", T.IntegerType(), True), T.StructField("offset", T.LongType(), True), *STORE_SCHEMA.fields])
 
 
 def _trigger(writer, trigger):
@@ -127,9 +129,12 @@ def start_store(records: DataFrame, pages_loader, store: str, checkpoint: str, r
     return _trigger(writer, trigger).start()
 
 
-def read_ledger(spark: SparkSession, store: str) -> DataFrame:
-    """Rows stored by the storing stream, with partition and offset."""
-    return spark.read.parquet(f"{store}/_ledger").select("partition", "offset", *PROCESSED_COLUMNS)
+def read_ledger(spark: SparkSession, store: str, run_id: str) -> DataFrame:
+    """Rows that one run of the storing stream stored, with partition and offset."""
+    ledger = f"{store}/_ledger/run={run_id}"
+    if not sink.path_exists(spark, ledger):
+        return spark.createDataFrame([], LEDGER_SCHEMA)
+    return spark.read.parquet(ledger).select("partition", "offset", *PROCESSED_COLUMNS)
 
 
 def _merge_snapshot(spark: SparkSession, updates: DataFrame, keys: list[str], target: str) -> None:

@@ -1,4 +1,7 @@
-"""Helpers comparing a Spark result with expected rows as multisets."""
+"""Helpers comparing a Spark result with expected rows as multisets.
+
+Integers and decimals must be equal to the last digit, floating-point numbers to six.
+"""
 
 import math
 from decimal import Decimal
@@ -12,11 +15,9 @@ def _norm(v):
     if isinstance(v, float):
         if math.isnan(v):
             return ("nan", None)
-        return ("f", float(f"{v:.6g}"))
-    if isinstance(v, Decimal):
-        return ("f", float(f"{float(v):.6g}"))
-    if isinstance(v, int) and not isinstance(v, bool):
-        return ("f", float(f"{float(v):.6g}"))
+        return ("n", Decimal(f"{v:.6g}"))
+    if isinstance(v, (Decimal, int)) and not isinstance(v, bool):
+        return ("n", Decimal(v))
     if hasattr(v, "isoformat"):
         return ("t", v.isoformat()[:26].replace("T", " "))
     return (type(v).__name__, v)
