@@ -15,6 +15,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_DIR_KEY = "spark.checkpoint.dir"
+SHUFFLE_CLEANUP_KEY = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -49,8 +50,15 @@ def written(df: DataFrame, purpose: str) -> DataFrame:
     """``df`` computed once, written as Parquet under the shared root and read back.
 
     Later steps then start from files that every executor can read: neither a lost
-    executor nor a second use computes the rows again.
+    executor nor a second use computes the rows again. Spark may drop the shuffle
+    files behind the rows as soon as they are written.
     """
-    path = f"{new_work_dir(df.sparkSession, purpose)}/rows"
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    spark = df.sparkSession
+    path = f"{new_work_dir(spark, purpose)}/rows"
+    before = spark.conf.get(SHUFFLE_CLEANUP_KEY, "false")
+    spark.conf.set(SHUFFLE_CLEANUP_KEY, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP_KEY, before)
+    return spark.read.schema(df.schema).parquet(path)
