@@ -71,10 +71,11 @@ def _strings(windows: Windows, size: int):
         digest = xxhash.xxh3_64_intdigest
         for batch in batches:
             columns = ([], [], [], [], [], [])
-            for context, before, data, times, only in zip(
+            for context, before, data, all_times, only in zip(
                     *(batch.column(c).to_pylist() for c in ("context", "before", "bytes", "times", "groups")), strict=True):
                 last = len(data) - before - windows.length
-                for group in only if only is not None else range(1 - windows.reach, 1, GROUP):
+                every = [{"first": first, "times": all_times} for first in range(1 - windows.reach, 1, GROUP)]
+                for group, times in ((g["first"], g["times"]) for g in (every if only is None else only)):
                     for first in range(group, min(group + GROUP, 1), size):
                         end = min(first + size - 1, 0)
                         low, high = max(first, -before), min(end, last)
@@ -116,13 +117,16 @@ def repeated_spans(docs: DataFrame, length: int = 400) -> DataFrame:
                      .dropDuplicates(["context", "before"]), "context-bytes")
 
     # Second round: groups of windows. Third round: single windows of the groups that stay undecided.
-    groups = written(pieces.withColumn("groups", F.lit(None).cast("array<int>")).mapInArrow(
+    groups = written(pieces.withColumn("groups", F.lit(None).cast("array<struct<first:int,times:long>>")).mapInArrow(
         _strings(windows, GROUP), _RANKED), "window-groups")
-    kinds = groups.groupBy("shared", "spanned").agg(F.sum("times").alias("total"))
+    # Of groups that span one string, the first stands for all, with their total.
+    kinds = written(groups.groupBy("shared", "spanned").agg(
+        F.sum("times").alias("total"), F.min("context").alias("context"), F.min("low").alias("low")), "group-kinds")
     split = kinds.groupBy("shared").agg(F.min("total").alias("fewest"), F.count(F.lit(1)).alias("kinds"))
     split = split.where("kinds > 1 AND fewest = 1").select("shared")
     first = (F.floor((F.col("low") + windows.reach - 1) / GROUP) * GROUP - (windows.reach - 1)).cast("int")
-    open_groups = groups.join(split, "shared").groupBy("context").agg(F.collect_set(first).alias("groups"))
+    open_groups = kinds.join(split, "shared").groupBy("context").agg(
+        F.collect_set(F.struct(first.alias("first"), F.col("total").alias("times"))).alias("groups"))
     single = written(pieces.join(open_groups, "context").mapInArrow(_strings(windows, 1), _RANKED), "single-windows")
 
     settled = contexts.where("times > 1").select(
