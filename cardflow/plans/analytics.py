@@ -14,6 +14,7 @@ from cardflow.operators import activity, graph, model, rules, sketches, stats
 from cardflow.operators.stats import with_period
 from cardflow.plans.transactions import REPORT_RATE, priced_accepted, transactions
 from cardflow.schema import COLUMNS
+from cardflow.sources.tables import read_table
 from cardflow.sources.workspace import new_work_dir
 
 
@@ -59,6 +60,11 @@ def card_velocity_alerts(spark: SparkSession, tables_dir: str, span_minutes: int
     return activity.velocity_alerts(rules.accepted(transactions(spark, tables_dir)), span_minutes, threshold)
 
 
+def watched_card_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Watched cards with at least five accepted transactions within ten minutes."""
+    return activity.velocity_alerts(rules.accepted(read_table(spark, tables_dir, "watched_txns")))
+
+
 def card_sessions(spark: SparkSession, tables_dir: str, gap_minutes: int = 30) -> DataFrame:
     """Each card's activity split into sessions at pauses over 30 minutes."""
     return activity.sessions(rules.classify(transactions(spark, tables_dir)), gap_minutes)

@@ -5,6 +5,7 @@ import random
 from pyspark.sql import functions as F
 
 from cardflow.operators import landing, store as store_ops
+from cardflow.plans.landing import load_transaction_files
 from cardflow.schema import COLUMNS, FIELD_NAMES, PROCESSED_COLUMNS
 from cardflow.sources import store as sink
 
@@ -88,3 +89,16 @@ def test_store_lines_records_and_duplicates(spark):
     assert recs[0].amount_vnd == 30246966.0
     dups = store_ops.duplicate_records(store_ops.store_records(df)).collect()
     assert len(dups) == 1 and dups[0].copies == 2
+
+
+def test_files_with_other_column_orders_load_alike(spark, tmp_path):
+    row = {name: f"v{i}" for i, name in enumerate(FIELD_NAMES)} | {"Zip": "", "Merchant City": '"Salem, ""East"""'}
+    (tmp_path / "in").mkdir()
+    for name, order in (("a.csv", FIELD_NAMES), ("b.csv", FIELD_NAMES[::-1])):
+        lines = [",".join(order), ",".join(row[f] for f in order), "short,row", "", ",".join([*row.values(), "extra"])]
+        (tmp_path / "in" / name).write_text("\r\n".join(lines))
+    folder = load_transaction_files(spark, f"{tmp_path}/in", f"{tmp_path}/out").collect()
+    assert len(folder) == 2 and folder[0] == folder[1]
+    assert folder[0].zip == "" and folder[0].merchant_city == 'Salem, "East"' and folder[0].user_id == "v0"
+    assert load_transaction_files(spark, f"{tmp_path}/in/b.csv").collect() == folder[:1]
+    assert {(r.good, r.short, r.long) for r in spark.read.parquet(f"{tmp_path}/out/files").collect()} == {(1, 1, 1)}
