@@ -31,8 +31,9 @@ def texts_with_repeats(seed, words):
     return texts + rnd.sample(texts, 6)
 
 
-@pytest.mark.parametrize("length", [24, 60])
-def test_removed_bytes_equal_brute_force(spark, length, monkeypatch):
+@pytest.mark.parametrize(("length", "together"), [(24, 8192), (60, 8192), (60, 2)])
+def test_removed_bytes_equal_brute_force(spark, length, together, monkeypatch):
+    monkeypatch.setattr(suffix_repeats, "TOGETHER", together)
     monkeypatch.setattr(suffix_repeats, "GROUP", 4)
     words = [f"w{i}é" for i in range(40)]
     texts = texts_with_repeats(length, words)
