@@ -31,28 +31,62 @@ def minute_to_ts(col):
     return F.timestamp_micros(col * F.lit(60_000_000)).cast(T.TimestampType())
 
 
+def trailing(events: DataFrame, span_minutes: int) -> DataFrame:
+    """For every (card, minute) of ``events``, the events of that card in [minute - span, minute].
+
+    Events keep their columns, but ``minute`` is that of the window's end.
+    """
+    bucket = F.floor(F.col("minute") / span_minutes)
+    ends = events.select(*CARD, "minute").distinct().withColumn("bucket", bucket).alias("w")
+    # What a window may need comes from its own bucket or the one before.
+    near = events.withColumn("bucket", F.explode(F.array(bucket, bucket + 1))).alias("e")
+    within = (F.col("w.bucket") == F.col("e.bucket")) & F.col("e.minute").between(
+        F.col("w.minute") - span_minutes, F.col("w.minute"))
+    for c in CARD:
+        within = within & F.col(f"w.{c}").eqNullSafe(F.col(f"e.{c}"))
+    payload = [F.col(f"e.{c}") for c in events.columns if c not in (*CARD, "minute")]
+    return ends.join(near, within).select(*[F.col(f"w.{c}") for c in (*CARD, "minute")], *payload)
+
+
 def velocity_alerts(accepted: DataFrame, span_minutes: int = 10, threshold: int = 5) -> DataFrame:
     """(card, t) where the card has at least ``threshold`` accepted rows in
     [t - span, t], counting identical rows each."""
     per_minute = with_event_minute(accepted).groupBy(*CARD, "minute").agg(F.count(F.lit(1)).alias("n"))
-    here = per_minute.withColumn("_b", F.floor(F.col("minute") / span_minutes))
-    # Rows a window may need come from its own bucket or the one before.
-    earlier = per_minute.select(
-        *[F.col(c).alias(f"_e_{c}") for c in CARD],
-        F.col("minute").alias("_em"), F.col("n").alias("_en"),
-        F.explode(F.array(F.floor(F.col("minute") / span_minutes), F.floor(F.col("minute") / span_minutes) + 1)).alias("_eb"),
-    )
-    cond = (here["_b"] == earlier["_eb"]) & (earlier["_em"] <= here["minute"]) & (
-        earlier["_em"] >= here["minute"] - span_minutes
-    )
-    for c in CARD:
-        cond = cond & here[c].eqNullSafe(earlier[f"_e_{c}"])
-    counted = here.join(earlier, cond).groupBy(*CARD, "minute").agg(F.sum("_en").alias("txn_count"))
+    counted = trailing(per_minute, span_minutes).groupBy(*CARD, "minute").agg(F.sum("n").alias("txn_count"))
     return counted.where(F.col("txn_count") >= threshold).select(
         *CARD, minute_to_ts(F.col("minute")).alias("at"), "txn_count"
     )
 
 
+def used_in_two_states(accepted: DataFrame, span_minutes: int = 60) -> DataFrame:
+    """(card, t) where the card was used in at least two states in [t - span, t], and which."""
+    used = with_event_minute(accepted.where(F.col("merchant_state") != "")).select(
+        *CARD, "minute", "merchant_state").distinct()
+    seen = trailing(used, span_minutes).groupBy(*CARD, "minute").agg(
+        F.array_sort(F.collect_set("merchant_state")).alias("states"))
+    return seen.where(F.size("states") >= 2).select(
+        *CARD, minute_to_ts(F.col("minute")).alias("at"), F.size("states").cast("long").alias("state_count"),
+        F.array_join("states", ",").alias("states"))
+
+
+def common_purchase_points(classified: DataFrame, days: int = 30) -> DataFrame:
+    """Merchants where cards were used within ``days`` days before the day of their first fraud.
+
+    ``cards`` counts all cards with an accepted transaction there. A null merchant is one merchant.
+    """
+    dated = classified.withColumn("date", calendar_date(F.col("year"), F.col("month"), F.col("day"))).where(
+        F.col("date").isNotNull())
+    fraud = dated.where(F.col("is_fraud") == "Yes").groupBy(*CARD).agg(F.min("date").alias("first_fraud")).alias("f")
+    visits = dated.where(F.col("status") == "accepted").select(*CARD, "merchant_name", "date").distinct().alias("v")
+    same_card = F.col("v.user_id").eqNullSafe(F.col("f.user_id")) & F.col("v.card").eqNullSafe(F.col("f.card"))
+    before = F.date_diff(F.col("first_fraud"), F.col("date"))
+    cards = visits.join(fraud, same_card, "left").groupBy("v.user_id", "v.card", "merchant_name").agg(
+        F.max(F.coalesce(before.between(1, days), F.lit(False)).cast("int")).alias("exposed"))
+    return cards.groupBy("merchant_name").agg(
+        F.count(F.lit(1)).alias("cards"), F.sum("exposed").alias("exposed_cards")
+    ).where("exposed_cards > 0").withColumn("exposed_share", F.col("exposed_cards") / F.col("cards"))
+
+
 def sessions(classified: DataFrame, gap_minutes: int = 30) -> DataFrame:
     """A card's rows split into sessions wherever activity pauses for more
     than ``gap_minutes``."""

@@ -70,3 +70,27 @@ def replay(records: DataFrame, commits: DataFrame, pages: DataFrame,
     )
     skipped = rates.where(F.col("rate").isNull()).select("run_id", "batch_id")
     return priced, skipped
+
+
+def audit(records: DataFrame, commits: DataFrame, pages: DataFrame) -> DataFrame:
+    """What became of the records of every committed batch: their number by status, and the value stored.
+
+    A batch is priced with the latest valid rate fetched by its last committed trigger; without one its
+    value is null. A batch that read nothing has a row of zeros.
+    """
+    batch = ["run_id", "batch_id"]
+    done = committed(commits)
+    rates = rate_asof(done.groupBy(*batch).agg(F.max("trigger_at").alias("trigger_at")), "trigger_at", pages).select(
+        *batch, F.col("rate").cast("decimal(18,6)").alias("rate"))
+    place = [*batch, "topic", "partition", "offset"]
+    tagged = records_in_ranges(records.select("topic", "partition", "offset", "value"), done)
+    # A record that two ranges of one batch hold was still read once.
+    judged = rules.classify(msg.parse_messages(tagged, place)).select(*place, "status", "amount_usd").dropDuplicates(place)
+    vnd = F.when(F.col("status") == "accepted", convert_exact(F.col("amount_usd"), F.col("rate")))
+    counts = judged.join(rates, batch).groupBy(*batch).agg(
+        F.count(F.lit(1)).alias("records"), *[F.count_if(F.col("status") == s).alias(s) for s in rules.STATUSES],
+        F.sum(vnd).alias("total_vnd"))
+    zero = F.lit(0).cast("long")
+    total = F.when(F.col("rate").isNotNull(), F.coalesce("total_vnd", zero.cast("decimal(34,2)"))).cast("decimal(34,2)")
+    return rates.join(counts, batch, "left").select(
+        *batch, *[F.coalesce(c, zero).alias(c) for c in ("records", *rules.STATUSES)], "rate", total.alias("total_vnd"))

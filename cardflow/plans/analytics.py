@@ -65,6 +65,16 @@ def watched_card_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return activity.velocity_alerts(rules.accepted(read_table(spark, tables_dir, "watched_txns")))
 
 
+def cards_used_in_two_states(spark: SparkSession, tables_dir: str, span_minutes: int = 60) -> DataFrame:
+    """Cards used in person in two states within an hour, as cloned cards are."""
+    return activity.used_in_two_states(rules.accepted(transactions(spark, tables_dir)), span_minutes)
+
+
+def common_purchase_points(spark: SparkSession, tables_dir: str, days: int = 30) -> DataFrame:
+    """Merchants where cards were used in the month before their first fraud."""
+    return activity.common_purchase_points(rules.classify(transactions(spark, tables_dir)), days)
+
+
 def card_sessions(spark: SparkSession, tables_dir: str, gap_minutes: int = 30) -> DataFrame:
     """Each card's activity split into sessions at pauses over 30 minutes."""
     return activity.sessions(rules.classify(transactions(spark, tables_dir)), gap_minutes)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cardflow.operators import batches
 from cardflow.operators import checkpoint as ops
 from cardflow.sources.tables import read_table
 
@@ -24,3 +25,9 @@ def checkpoint_consistency_check(spark: SparkSession, tables_dir: str) -> DataFr
 
 def replayed_batches_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.replayed_batches(read_table(spark, tables_dir, "offset_commits"))
+
+
+def batch_audit_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per committed batch, how many records each rule rejected, how many were stored, and at what rate and value."""
+    tables = (read_table(spark, tables_dir, name) for name in ("txn_messages", "offset_commits", "rate_pages"))
+    return batches.audit(*tables)
