@@ -3,16 +3,20 @@
 Texts are brought to a template: numbers, numbers with a unit, and capitalised names become
 typed slots, other words are lower-cased. The hash of every window of eight template words of
 the benchmark is joined with that of every third window of the documents; a copied stretch of
-ten words cannot avoid such a window.
-
-Where a window matches, question and document are laid side by side. The longest run of equal
-template words is a leak if it has 13 words, or all of a shorter question, and if every slot
-value of the question stands for one value in the document throughout: "3 apples ... 3" may
-become "7 apples ... 7", but not "7 apples ... 9".
+ten words cannot avoid such a window. Capitals say nothing about names in a copy in other letter
+case, so windows are also joined with all words in lower case, with and without number slots.
+
+Where a window matches, question and document are laid side by side. Two words agree if their
+template or their lower case is equal. A run of 13 words, or all of a shorter question, is a leak
+if all are equal in lower case. So is the longest run of words that agree, if every slot value of the
+question stands for one value in the document throughout: "3 apples ... 3" may become
+"7 apples ... 7", but not "7 apples ... 9".
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -48,14 +52,30 @@ def typed(word: Column) -> Column:
     return F.when(word < ":", number).when(word < "[", NAME).otherwise(F.lower(word))
 
 
-def _windows(text: Column, step: int) -> Column:
-    """(at, window) of every ``step``-th window of the text's template; none if it is shorter than a window."""
-    def hashes(codes: Column) -> Column:
-        starts = F.when(F.size(codes) >= WINDOW, F.sequence(F.lit(0), F.size(codes) - WINDOW, F.lit(step)))
-        return F.transform(starts, lambda at: F.struct(
-            at.alias("at"), F.xxhash64(F.slice(codes, at + 1, WINDOW)).alias("window")))
+def _without_case(word: Column) -> Column:
+    """A word in lower case, or the slot of a number."""
+    return F.when(word < ":", typed(word)).otherwise(F.lower(word))
+
+
+#: What windows are made of: templates, words in which only numbers are slots, and plain words.
+FORMS = (typed, _without_case, F.lower)
+
 
-    return let(F.transform(words_of(text), lambda word: F.xxhash64(typed(word))), hashes)
+def _windows(words: Column, form: Callable[[Column], Column], step: int) -> Column:
+    """(at, window) of every ``step``-th window of the words in one form; none if there are fewer than a window has."""
+    starts = F.when(F.size(words) >= WINDOW, F.sequence(F.lit(0), F.size(words) - WINDOW, F.lit(step)))
+    return let(F.transform(words, lambda word: F.xxhash64(form(word))), lambda codes: F.transform(starts, lambda at: F.struct(
+        at.alias("at"), F.xxhash64(F.slice(codes, at + 1, WINDOW)).alias("window"))))
+
+
+def _telling_windows(words: Column, form: Callable[[Column], Column]) -> Column:
+    """All windows of a question's words in one form, without those that are mostly slots."""
+    windows = _windows(words, form, 1)
+    if form is F.lower:
+        return windows
+    plain = F.transform(words, lambda word: (~form(word).isin(NAME, NUMBER, MEASURE)).cast("int"))
+    return let(plain, lambda p: F.filter(windows, lambda w: F.aggregate(
+        F.slice(p, w["at"] + 1, WINDOW), F.lit(0), lambda a, b: a + b) >= PLAIN))
 
 
 def question_windows(benchmark: DataFrame) -> DataFrame:
@@ -66,22 +86,26 @@ def question_windows(benchmark: DataFrame) -> DataFrame:
     words = F.transform(words_of(F.col("text")), typed)
     items = (benchmark.where("text IS NOT NULL").groupBy(words.alias("words"))
              .agg(F.min(F.struct("item_id", "text")).alias("item")).select("words", "item.*"))
-    plain = F.size(F.filter(F.slice("words", F.col("at") + 1, WINDOW), lambda word: ~word.isin(NAME, NUMBER, MEASURE)))
-    return (items.select("item_id", "words", F.inline(_windows(F.col("text"), 1))).where(plain >= PLAIN)
+    windows = let(words_of(F.col("text")), lambda asked: F.flatten(F.array(*[_telling_windows(asked, form) for form in FORMS])))
+    return (items.select("item_id", F.inline(windows))
             .groupBy("window").agg(F.min("item_id").alias("item_id"), F.max("item_id").alias("other"), F.min("at").alias("at"))
             .where(F.col("item_id").eqNullSafe(F.col("other"))).drop("other"))
 
 
 def _side_by_side(asked: Column, there: Column) -> Column:
-    """Words of two texts as pairs, in lower case, and whether their templates agree; null beyond the end of either."""
+    """Words of two texts as pairs, in lower case, and whether they agree; null beyond the end of either.
+
+    ``slot`` is the question's word if it is a name or a number.
+    """
     return F.zip_with(asked, there, lambda a, b: F.struct(
-        F.lower(a).alias("asked"), F.lower(b).alias("there"), (typed(a) == typed(b)).alias("same")))
+        F.lower(a).alias("asked"), F.lower(b).alias("there"), F.when(a < "[", F.lower(a)).alias("slot"),
+        ((typed(a) == typed(b)) | (F.lower(a) == F.lower(b))).alias("same")))
 
 
-def _longest_run(pairs: Column) -> Column:
-    """(size, end) of the longest run of equal pairs."""
+def _longest_run(pairs: Column, equal: Callable[[Column], Column]) -> Column:
+    """(size, end) of the longest run of pairs that are ``equal``."""
     def extend(done: Column, pair: Column) -> Column:
-        run = F.when(pair["same"], done["run"] + 1).otherwise(0)
+        run = F.when(equal(pair), done["run"] + 1).otherwise(0)
         better = run > done["size"]
         return F.struct((done["at"] + 1).alias("at"), run.alias("run"), F.when(better, run).otherwise(done["size"]).alias("size"),
                         F.when(better, done["at"] + 1).otherwise(done["end"]).alias("end"))
@@ -93,13 +117,14 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """(doc_id, item_id, n_words, verbatim): the benchmark questions that documents hold.
 
     ``benchmark`` has (item_id, text). One row for each document and question; ``n_words`` is the length
-    of the longest run of equal template words, and ``verbatim`` says that names and numbers are the
+    of the longest run that is a leak, and ``verbatim`` says that names and numbers are the
     question's own. Null and empty texts match nothing, nor do questions of fewer than ten words. Rows
     that repeat an id count together. Other columns are ignored.
     """
     texts = docs.where("text IS NOT NULL").select("doc_id", F.xxhash64("text").alias("code"), "text")
     index = sent_if_small(written(question_windows(benchmark), "question-windows"), BROADCAST_WINDOWS)
-    windows = texts.select("doc_id", "code", F.inline(_windows(F.col("text"), STEP)).alias("place", "window"))
+    hashes = let(words_of(F.col("text")), lambda words: F.flatten(F.array(*[_windows(words, form, STEP) for form in FORMS])))
+    windows = texts.select("doc_id", "code", F.inline(hashes).alias("place", "window"))
     found = written(windows.join(index, "window").select("doc_id", "code", "item_id", (F.col("place") - F.col("at")).alias("ahead"))
                     .distinct(), "leak-candidates")
 
@@ -115,12 +140,14 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     rows = f.join(held, same_text("f", "h")).select(
         F.col("f.doc_id").alias("doc_id"), "item_id", F.size("asked").alias("length"),
         _side_by_side(F.slice("asked", first + 1, size), F.slice("words", ahead + 1, size)).alias("pairs"))
-    runs = rows.withColumn("run", _longest_run(F.col("pairs"))).where(F.col("run.size") >= F.least(F.lit(COVERED), "length"))
-    run = F.array_distinct(F.slice("pairs", F.col("run.end") - F.col("run.size") + 1, F.col("run.size")))
-    return (runs.select("doc_id", "item_id", F.col("run.size").alias("n_words"), run.alias("pairs"))
-            .where(F.size("pairs") == F.size(F.array_distinct("pairs.asked")))
-            .groupBy("doc_id", "item_id").agg(
-                F.max("n_words").alias("n_words"), F.max(F.forall("pairs", lambda p: p["asked"] == p["there"])).alias("verbatim")))
+    runs = rows.select("doc_id", "item_id", "pairs", F.least(F.lit(COVERED), "length").alias("enough"),
+                       _longest_run(F.col("pairs"), lambda p: p["asked"] == p["there"])["size"].alias("copied"),
+                       _longest_run(F.col("pairs"), lambda p: p["same"]).alias("run"))
+    slots = F.array_distinct(F.filter(F.slice("pairs", F.col("run.end") - F.col("run.size") + 1, F.col("run.size")), lambda p: p["slot"].isNotNull()))
+    consistent = let(slots, lambda s: F.size(F.array_distinct(s["slot"])) == F.size(s))
+    sizes = runs.select("doc_id", "item_id", "enough", "copied", F.when(consistent, F.col("run.size")).otherwise(F.col("copied")).alias("n_words"))
+    return (sizes.where(F.col("n_words") >= F.col("enough")).groupBy("doc_id", "item_id")
+            .agg(F.max("n_words").alias("n_words"), F.max(F.col("copied") == F.col("n_words")).alias("verbatim")))
 
 
 def without_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:

@@ -26,3 +26,11 @@ def test_every_position_of_a_copied_question_is_found(spark):
     docs = spark.createDataFrame([(i, "word " * i + QUESTION.lower().replace("ann", "Ann").replace("how", "How")) for i in range(6)], "doc_id long, text string")
     benchmark = spark.createDataFrame([(1, QUESTION)], "item_id long, text string")
     assert {r.doc_id for r in find_leaks(docs, benchmark).collect()} == set(range(6))
+
+
+def test_letter_case_does_not_hide_a_copy(spark):
+    texts = [QUESTION.upper(), QUESTION.lower(), QUESTION.title(), CHANGED.replace("Tom", "Ann").upper(), "SO: " + QUESTION.upper() + " ASK TOM OR SUE"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    benchmark = spark.createDataFrame([(1, QUESTION + " Ask Ann or Ann.")], "item_id long, text string")
+    found = {(r.doc_id, r.verbatim) for r in find_leaks(docs, benchmark).collect()}
+    assert found == {(0, True), (1, True), (2, True), (3, False), (4, True)}
