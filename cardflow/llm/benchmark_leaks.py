@@ -6,11 +6,12 @@ the benchmark is joined with that of every third window of the documents; a copi
 ten words cannot avoid such a window. Capitals say nothing about names in a copy in other letter
 case, so windows are also joined with all words in lower case, with and without number slots.
 
-Where a window matches, question and document are laid side by side. Two words agree if their
-template or their lower case is equal. A run of 13 words, or all of a shorter question, is a leak
-if all are equal in lower case. So is the longest run of words that agree, if every slot value of the
-question stands for one value in the document throughout: "3 apples ... 3" may become
-"7 apples ... 7", but not "7 apples ... 9".
+Where a window matches, question and document are laid side by side. The longest run of words
+that agree is a leak if it has 13 words, or all of a shorter question, and if every slot value of
+the question stands for one value in the document throughout: "3 apples ... 3" may become
+"7 apples ... 7", but not "7 apples ... 9". Words agree if their template or their lower case is
+equal. In text in capitals any word can so pass for a name, so the longest run in which only
+numbers differ counts as well.
 """
 
 from __future__ import annotations
@@ -78,39 +79,37 @@ def _telling_windows(words: Column, form: Callable[[Column], Column]) -> Column:
         F.slice(p, w["at"] + 1, WINDOW), F.lit(0), lambda a, b: a + b) >= PLAIN))
 
 
-def question_windows(benchmark: DataFrame) -> DataFrame:
-    """(window, item_id, at): the windows that occur in one question only, and where.
-
-    Questions with one template count as one, that with the smallest id.
-    """
-    words = F.transform(words_of(F.col("text")), typed)
-    items = (benchmark.where("text IS NOT NULL").groupBy(words.alias("words"))
-             .agg(F.min(F.struct("item_id", "text")).alias("item")).select("words", "item.*"))
-    windows = let(words_of(F.col("text")), lambda asked: F.flatten(F.array(*[_telling_windows(asked, form) for form in FORMS])))
-    return (items.select("item_id", F.inline(windows))
-            .groupBy("window").agg(F.min("item_id").alias("item_id"), F.max("item_id").alias("other"), F.min("at").alias("at"))
-            .where(F.col("item_id").eqNullSafe(F.col("other"))).drop("other"))
+def question_windows(questions: DataFrame) -> DataFrame:
+    """(window, question, at): every place of every window in ``questions``, which have (question, words)."""
+    windows = F.flatten(F.array(*[_telling_windows(F.col("words"), form) for form in FORMS]))
+    return questions.select("question", F.inline(windows)).distinct()
 
 
 def _side_by_side(asked: Column, there: Column) -> Column:
     """Words of two texts as pairs, in lower case, and whether they agree; null beyond the end of either.
 
-    ``slot`` is the question's word if it is a name or a number.
+    ``slot`` is the question's word if it is a name or a number; ``named`` says that they agree and have the same name.
     """
     return F.zip_with(asked, there, lambda a, b: F.struct(
         F.lower(a).alias("asked"), F.lower(b).alias("there"), F.when(a < "[", F.lower(a)).alias("slot"),
-        ((typed(a) == typed(b)) | (F.lower(a) == F.lower(b))).alias("same")))
+        (_without_case(a) == _without_case(b)).alias("named"), ((typed(a) == typed(b)) | (F.lower(a) == F.lower(b))).alias("same")))
 
 
-def _longest_run(pairs: Column, equal: Callable[[Column], Column]) -> Column:
-    """(size, end) of the longest run of pairs that are ``equal``."""
+def _longest_run(pairs: Column, equal: str) -> Column:
+    """(n_words, verbatim) of the longest run of pairs that are ``equal``; no words if a slot value stands for several."""
     def extend(done: Column, pair: Column) -> Column:
-        run = F.when(equal(pair), done["run"] + 1).otherwise(0)
+        run = F.when(pair[equal], done["run"] + 1).otherwise(0)
         better = run > done["size"]
         return F.struct((done["at"] + 1).alias("at"), run.alias("run"), F.when(better, run).otherwise(done["size"]).alias("size"),
                         F.when(better, done["at"] + 1).otherwise(done["end"]).alias("end"))
 
-    return F.aggregate(pairs, F.struct(*[F.lit(0).alias(x) for x in ("at", "run", "size", "end")]), extend)
+    def judged(run: Column) -> Column:
+        slots = F.array_distinct(F.filter(run, lambda p: p["slot"].isNotNull()))
+        return F.struct(F.when(F.size(slots) == F.size(F.array_distinct(slots["slot"])), F.size(run)).otherwise(0).alias("n_words"),
+                        F.forall(run, lambda p: p["asked"] == p["there"]).alias("verbatim"))
+
+    longest = F.aggregate(pairs, F.struct(*[F.lit(0).alias(x) for x in ("at", "run", "size", "end")]), extend)
+    return let(let(longest, lambda x: F.slice(pairs, x["end"] - x["size"] + 1, x["size"])), judged)
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
@@ -122,32 +121,29 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     that repeat an id count together. Other columns are ignored.
     """
     texts = docs.where("text IS NOT NULL").select("doc_id", F.xxhash64("text").alias("code"), "text")
-    index = sent_if_small(written(question_windows(benchmark), "question-windows"), BROADCAST_WINDOWS)
+    questions = written(benchmark.where("text IS NOT NULL").groupBy(F.xxhash64("text").alias("question")).agg(
+        words_of(F.min("text")).alias("words"), F.collect_set(F.struct("item_id")).alias("items")), "questions")
+    places = written(question_windows(questions), "question-windows")
+    index = places.groupBy("window").agg(F.collect_list(F.struct("question", "at")).alias("places"))
+    index = F.broadcast(index) if places.count() <= BROADCAST_WINDOWS else index
     hashes = let(words_of(F.col("text")), lambda words: F.flatten(F.array(*[_windows(words, form, STEP) for form in FORMS])))
     windows = texts.select("doc_id", "code", F.inline(hashes).alias("place", "window"))
-    found = written(windows.join(index, "window").select("doc_id", "code", "item_id", (F.col("place") - F.col("at")).alias("ahead"))
-                    .distinct(), "leak-candidates")
+    found = written(windows.join(index, "window").select("doc_id", "code", "place", F.inline("places"))
+                    .select("doc_id", "code", "question", (F.col("place") - F.col("at")).alias("ahead")).distinct(), "leak-candidates")
 
     holding = written(found.select("doc_id", "code").distinct(), "leak-texts")
     w, d = sent_if_small(holding, BROADCAST_WINDOWS).alias("w"), texts.alias("d")
     held = d.join(w, same_text("d", "w"), "left_semi")
     held = held.dropDuplicates(["doc_id", "code"]).select("doc_id", "code", words_of(F.col("text")).alias("words")).alias("h")
-    asked = benchmark.where("text IS NOT NULL").groupBy("item_id").agg(F.min("text").alias("text")).select(
-        "item_id", words_of(F.col("text")).alias("asked"))
-    f = found.join(asked, "item_id").alias("f")
+    f = found.join(questions.withColumnRenamed("words", "asked"), "question").alias("f")
     first, ahead = F.greatest(-F.col("ahead"), F.lit(0)), F.greatest(F.col("ahead"), F.lit(0))
     size = F.size("asked") - first
     rows = f.join(held, same_text("f", "h")).select(
-        F.col("f.doc_id").alias("doc_id"), "item_id", F.size("asked").alias("length"),
+        F.col("f.doc_id").alias("doc_id"), "items", F.size("asked").alias("length"),
         _side_by_side(F.slice("asked", first + 1, size), F.slice("words", ahead + 1, size)).alias("pairs"))
-    runs = rows.select("doc_id", "item_id", "pairs", F.least(F.lit(COVERED), "length").alias("enough"),
-                       _longest_run(F.col("pairs"), lambda p: p["asked"] == p["there"])["size"].alias("copied"),
-                       _longest_run(F.col("pairs"), lambda p: p["same"]).alias("run"))
-    slots = F.array_distinct(F.filter(F.slice("pairs", F.col("run.end") - F.col("run.size") + 1, F.col("run.size")), lambda p: p["slot"].isNotNull()))
-    consistent = let(slots, lambda s: F.size(F.array_distinct(s["slot"])) == F.size(s))
-    sizes = runs.select("doc_id", "item_id", "enough", "copied", F.when(consistent, F.col("run.size")).otherwise(F.col("copied")).alias("n_words"))
-    return (sizes.where(F.col("n_words") >= F.col("enough")).groupBy("doc_id", "item_id")
-            .agg(F.max("n_words").alias("n_words"), F.max(F.col("copied") == F.col("n_words")).alias("verbatim")))
+    runs = rows.select("doc_id", "items", "length", F.inline(F.array(*[_longest_run(F.col("pairs"), equal) for equal in ("same", "named")])))
+    return (runs.where(F.col("n_words") >= F.least(F.lit(COVERED), "length")).select("doc_id", F.inline("items"), "n_words", "verbatim")
+            .groupBy("doc_id", "item_id").agg(F.max("n_words").alias("n_words"), F.max("verbatim").alias("verbatim")))
 
 
 def without_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ def test_copies_and_changed_questions_are_found(spark):
         "doc_id long, text string, item_id string")
     benchmark = spark.createDataFrame([(1, QUESTION), (2, None), (3, "What is this?"), (4, CHANGED)], "item_id long, text string")
     found = {(r.doc_id, r.item_id, r.verbatim) for r in find_leaks(docs, benchmark).collect()}
-    assert found == {(1, 1, True), (2, 1, False), (None, 1, True)}
+    assert found == {(1, 1, True), (2, 1, False), (None, 1, True), (1, 4, False), (2, 4, True), (None, 4, False)}
     clean = without_leaks(docs, benchmark)
     assert clean.columns == docs.columns
     assert sorted(r.doc_id for r in clean.collect()) == [3, 4, 5, 6, 7]
@@ -34,3 +34,11 @@ def test_letter_case_does_not_hide_a_copy(spark):
     benchmark = spark.createDataFrame([(1, QUESTION + " Ask Ann or Ann.")], "item_id long, text string")
     found = {(r.doc_id, r.verbatim) for r in find_leaks(docs, benchmark).collect()}
     assert found == {(0, True), (1, True), (2, True), (3, False), (4, True)}
+
+
+def test_questions_that_share_windows_are_all_found(spark):
+    docs = spark.createDataFrame([(1, MUDDLED), (2, QUESTION)], "doc_id long, text string")
+    longer = "Read all of this first. " + QUESTION + " Say why."
+    benchmark = spark.createDataFrame([(1, QUESTION), (2, MUDDLED), (3, longer), (4, QUESTION)], "item_id long, text string")
+    found = {(r.doc_id, r.item_id, r.verbatim) for r in find_leaks(docs, benchmark).collect()}
+    assert found == {(1, 2, True), (2, 1, True), (2, 2, False), (2, 3, True), (2, 4, True)}
