@@ -2,8 +2,8 @@
 
 Texts are brought to a template: numbers, numbers with a unit, and capitalised names become
 typed slots, other words are lower-cased. The hash of every window of eight template words of
-the benchmark is joined with that of every third window of the documents; a copied stretch of
-ten words cannot avoid such a window. Capitals say nothing about names in a copy in other letter
+the benchmark is joined with that of every window of the documents. A shorter question is
+one window of its own length. Capitals say nothing about names in a copy in other letter
 case, so windows are also joined with all words in lower case, with and without number slots.
 
 Where a window matches, question and document are laid side by side. The longest run of words
@@ -25,8 +25,6 @@ from cardflow.llm.expressions import let, same_text, sent_if_small
 from cardflow.sources.workspace import written
 
 WINDOW = 8
-#: Distance between the windows that are looked up in a document.
-STEP = 3
 #: Words that a leak covers, unless the question is shorter.
 COVERED = 13
 #: Fewest words of a benchmark window that are not slots.
@@ -62,21 +60,24 @@ def _without_case(word: Column) -> Column:
 FORMS = (typed, _without_case, F.lower)
 
 
-def _windows(words: Column, form: Callable[[Column], Column], step: int) -> Column:
-    """(at, window) of every ``step``-th window of the words in one form; none if there are fewer than a window has."""
-    starts = F.when(F.size(words) >= WINDOW, F.sequence(F.lit(0), F.size(words) - WINDOW, F.lit(step)))
-    return let(F.transform(words, lambda word: F.xxhash64(form(word))), lambda codes: F.transform(starts, lambda at: F.struct(
-        at.alias("at"), F.xxhash64(F.slice(codes, at + 1, WINDOW)).alias("window"))))
+def _windows(words: Column, form: Callable[[Column], Column], sizes: list[Column]) -> Column:
+    """(at, window) of every window of the given sizes, with the words in one form."""
+    def hashes(codes: Column, size: Column) -> Column:
+        starts = F.when(F.size(codes) >= size, F.sequence(F.lit(0), F.size(codes) - size)).otherwise(F.array().cast("array<int>"))
+        return F.transform(starts, lambda at: F.struct(at.alias("at"), F.xxhash64(F.slice(codes, at + 1, size)).alias("window")))
+
+    return let(F.transform(words, lambda word: F.xxhash64(form(word))), lambda codes: F.flatten(F.array(*[hashes(codes, n) for n in sizes])))
 
 
 def _telling_windows(words: Column, form: Callable[[Column], Column]) -> Column:
     """All windows of a question's words in one form, without those that are mostly slots."""
-    windows = _windows(words, form, 1)
+    size = F.least(F.size(words), F.lit(WINDOW))
+    windows = _windows(words, form, [size])
     if form is F.lower:
         return windows
     plain = F.transform(words, lambda word: (~form(word).isin(NAME, NUMBER, MEASURE)).cast("int"))
     return let(plain, lambda p: F.filter(windows, lambda w: F.aggregate(
-        F.slice(p, w["at"] + 1, WINDOW), F.lit(0), lambda a, b: a + b) >= PLAIN))
+        F.slice(p, w["at"] + 1, size), F.lit(0), lambda a, b: a + b) >= PLAIN))
 
 
 def question_windows(questions: DataFrame) -> DataFrame:
@@ -117,16 +118,19 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
     ``benchmark`` has (item_id, text). One row for each document and question; ``n_words`` is the length
     of the longest run that is a leak, and ``verbatim`` says that names and numbers are the
-    question's own. Null and empty texts match nothing, nor do questions of fewer than ten words. Rows
-    that repeat an id count together. Other columns are ignored.
+    question's own. Null texts and texts without words match nothing. Of a question with fewer than three words
+    besides names and numbers, only copies with its own names are found, and with its own numbers if fewer than
+    three words are no numbers. Rows that repeat an id count together. Other columns are ignored.
     """
     texts = docs.where("text IS NOT NULL").select("doc_id", F.xxhash64("text").alias("code"), "text")
     questions = written(benchmark.where("text IS NOT NULL").groupBy(F.xxhash64("text").alias("question")).agg(
-        words_of(F.min("text")).alias("words"), F.collect_set(F.struct("item_id")).alias("items")), "questions")
+        words_of(F.min("text")).alias("words"), F.collect_set(F.struct("item_id")).alias("items")).where(F.size("words") > 0), "questions")
+    short = questions.select(F.size("words").alias("size")).where(F.col("size") < WINDOW).distinct().collect()
+    sizes = [F.lit(n) for n in [WINDOW, *sorted(row["size"] for row in short)]]
     places = written(question_windows(questions), "question-windows")
     index = places.groupBy("window").agg(F.collect_list(F.struct("question", "at")).alias("places"))
     index = F.broadcast(index) if places.count() <= BROADCAST_WINDOWS else index
-    hashes = let(words_of(F.col("text")), lambda words: F.flatten(F.array(*[_windows(words, form, STEP) for form in FORMS])))
+    hashes = let(words_of(F.col("text")), lambda words: F.flatten(F.array(*[_windows(words, form, sizes) for form in FORMS])))
     windows = texts.select("doc_id", "code", F.inline(hashes).alias("place", "window"))
     found = written(windows.join(index, "window").select("doc_id", "code", "place", F.inline("places"))
                     .select("doc_id", "code", "question", (F.col("place") - F.col("at")).alias("ahead")).distinct(), "leak-candidates")

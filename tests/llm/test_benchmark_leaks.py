@@ -42,3 +42,12 @@ def test_questions_that_share_windows_are_all_found(spark):
     benchmark = spark.createDataFrame([(1, QUESTION), (2, MUDDLED), (3, longer), (4, QUESTION)], "item_id long, text string")
     found = {(r.doc_id, r.item_id, r.verbatim) for r in find_leaks(docs, benchmark).collect()}
     assert found == {(1, 2, True), (2, 1, True), (2, 2, False), (2, 3, True), (2, 4, True)}
+
+
+def test_short_questions_are_found_at_every_position(spark):
+    questions = ["How many legs do 3 healthy spiders have?", "Which of these old rivers is the longest one?", "Who wrote Faust?", "what is 12 times 7", "?!"]
+    there = questions[:3] + ["what is 15 times 4"]
+    docs = spark.createDataFrame([(10 * n + i, "word " * i + text + " word" * i) for n, text in enumerate(there) for i in range(4)]
+                                 + [(90, "Who wrote Emma?"), (91, "?!")], "doc_id long, text string")
+    found = find_leaks(docs, spark.createDataFrame(list(enumerate(questions)), "item_id long, text string")).collect()
+    assert {(r.doc_id, r.item_id, r.verbatim) for r in found} == {(10 * n + i, n, n < 3) for n in range(4) for i in range(4)}
