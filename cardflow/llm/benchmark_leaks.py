@@ -60,24 +60,34 @@ def _without_case(word: Column) -> Column:
 FORMS = (typed, _without_case, F.lower)
 
 
-def _windows(words: Column, form: Callable[[Column], Column], sizes: list[Column]) -> Column:
-    """(at, window) of every window of the given sizes, with the words in one form."""
-    def hashes(codes: Column, size: Column) -> Column:
-        starts = F.when(F.size(codes) >= size, F.sequence(F.lit(0), F.size(codes) - size)).otherwise(F.array().cast("array<int>"))
-        return F.transform(starts, lambda at: F.struct(at.alias("at"), F.xxhash64(F.slice(codes, at + 1, size)).alias("window")))
+def _hashed(words: Column, form: Callable[[Column], Column], starts: Column, size: int) -> Column:
+    """(at, window) of the windows of ``size`` words at ``starts``, with the words in one form; words beyond the end don't count."""
+    return let(F.transform(words, lambda word: F.xxhash64(form(word))), lambda codes: F.transform(starts, lambda at: F.struct(
+        at.alias("at"), F.xxhash64(*[F.get(codes, at + i) for i in range(size)]).alias("window"))))
 
-    return let(F.transform(words, lambda word: F.xxhash64(form(word))), lambda codes: F.flatten(F.array(*[hashes(codes, n) for n in sizes])))
+
+def _windows(words: Column, sizes: list[int]) -> Column:
+    """(at, window) of every window of the given sizes, in all forms.
+
+    Plain words are only needed for windows that are mostly numbers, so texts with too few numbers skip them.
+    """
+    def starts(form: Callable[[Column], Column], size: int) -> Column:
+        fits = F.size(words) >= size
+        if form is F.lower:
+            fits &= F.size(F.filter(words, lambda word: word < ":")) > size - PLAIN
+        return F.when(fits, F.sequence(F.lit(0), F.size(words) - size)).otherwise(F.array().cast("array<int>"))
+
+    return F.flatten(F.array(*[_hashed(words, form, starts(form, size), size) for form in FORMS for size in sizes]))
 
 
 def _telling_windows(words: Column, form: Callable[[Column], Column]) -> Column:
     """All windows of a question's words in one form, without those that are mostly slots."""
-    size = F.least(F.size(words), F.lit(WINDOW))
-    windows = _windows(words, form, [size])
+    windows = _hashed(words, form, F.sequence(F.lit(0), F.greatest(F.size(words) - WINDOW, F.lit(0))), WINDOW)
     if form is F.lower:
         return windows
     plain = F.transform(words, lambda word: (~form(word).isin(NAME, NUMBER, MEASURE)).cast("int"))
     return let(plain, lambda p: F.filter(windows, lambda w: F.aggregate(
-        F.slice(p, w["at"] + 1, size), F.lit(0), lambda a, b: a + b) >= PLAIN))
+        F.slice(p, w["at"] + 1, WINDOW), F.lit(0), lambda a, b: a + b) >= PLAIN))
 
 
 def question_windows(questions: DataFrame) -> DataFrame:
@@ -126,11 +136,11 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     questions = written(benchmark.where("text IS NOT NULL").groupBy(F.xxhash64("text").alias("question")).agg(
         words_of(F.min("text")).alias("words"), F.collect_set(F.struct("item_id")).alias("items")).where(F.size("words") > 0), "questions")
     short = questions.select(F.size("words").alias("size")).where(F.col("size") < WINDOW).distinct().collect()
-    sizes = [F.lit(n) for n in [WINDOW, *sorted(row["size"] for row in short)]]
+    sizes = [WINDOW, *sorted(row["size"] for row in short)]
     places = written(question_windows(questions), "question-windows")
     index = places.groupBy("window").agg(F.collect_list(F.struct("question", "at")).alias("places"))
     index = F.broadcast(index) if places.count() <= BROADCAST_WINDOWS else index
-    hashes = let(words_of(F.col("text")), lambda words: F.flatten(F.array(*[_windows(words, form, sizes) for form in FORMS])))
+    hashes = let(words_of(F.col("text")), lambda words: _windows(words, sizes))
     windows = texts.select("doc_id", "code", F.inline(hashes).alias("place", "window"))
     found = written(windows.join(index, "window").select("doc_id", "code", "place", F.inline("places"))
                     .select("doc_id", "code", "question", (F.col("place") - F.col("at")).alias("ahead")).distinct(), "leak-candidates")
