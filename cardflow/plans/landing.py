@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardflow.operators import landing as ops
-from cardflow.schema import COLUMNS, TRANSACTION_SCHEMA
+from cardflow.schema import COLUMNS
+from cardflow.sources.csvfiles import read_lines
 from cardflow.sources.tables import read_table
 from cardflow.sources.topic import Topic, write_topic
-from cardflow.sources.workspace import checkpoint_root, new_work_dir, written
-from cardflow.streaming.jobs import file_lines
+from cardflow.sources.workspace import checkpoint_root, new_work_dir
 
 
 def landing_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -29,17 +29,16 @@ def scan_landing_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
 def load_transaction_files(spark: SparkSession, path: str, target: str | None = None) -> DataFrame:
     """Load one CSV file, or all below a folder, as a table of transactions.
 
-    Columns are bound by each file's header; empty fields are '', and blank, short
-    and long records are dropped. The rows are saved to ``target/transactions`` (a new
-    folder by default), and how many records each file kept and lost to ``target/files``.
+    Large files are read by many tasks. Columns are bound by each file's header; empty fields are '', and blank,
+    short and long records are dropped. The records are saved to ``target/records`` (a new folder by default), those
+    dropped apart from the others with their file and line, and how many each file kept and lost to ``target/files``.
     """
-    files = spark.read.option("recursiveFileLookup", "true").text(path, wholetext=True)
-    texts = files.select(F.col("_metadata.file_path").alias("file_path"), F.col("value").alias("text"))
-    lines = written(file_lines(texts, F.col("file_path")), "landing-lines")
     target = target or f"{new_work_dir(spark, 'loaded')}/history"
-    ops.good_transactions(lines).select(*COLUMNS).write.parquet(f"{target}/transactions")
-    ops.file_report(lines).write.parquet(f"{target}/files")
-    return spark.read.schema(TRANSACTION_SCHEMA).parquet(f"{target}/transactions")
+    records, headers = ops.file_transactions(read_lines(spark, path))
+    records.write.partitionBy("kept").parquet(f"{target}/records")
+    saved = spark.read.schema(records.schema).parquet(f"{target}/records")
+    ops.count_kinds(headers.select("file_path"), headers, saved, "file_path").write.parquet(f"{target}/files")
+    return saved.where("kept").select(*COLUMNS)
 
 
 def validate_landing_files(spark: SparkSession, tables_dir: str) -> DataFrame:

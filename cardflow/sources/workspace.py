@@ -13,6 +13,7 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 CHECKPOINT_DIR_KEY = "spark.checkpoint.dir"
 
@@ -54,3 +55,8 @@ def written(df: DataFrame, purpose: str) -> DataFrame:
     path = f"{new_work_dir(df.sparkSession, purpose)}/rows"
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def broadcast_up_to(rows: DataFrame, most: int) -> DataFrame:
+    """``rows`` marked to be sent to every executor in a join if there are at most ``most`` of them."""
+    return F.broadcast(rows) if rows.count() <= most else rows

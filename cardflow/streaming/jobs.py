@@ -19,8 +19,9 @@ from cardflow.functions import messages as msg
 from cardflow.functions.dates import calendar_date, event_time
 from cardflow.functions.money import convert_exact
 from cardflow.operators import landing, rules
-from cardflow.schema import PROCESSED_COLUMNS, PROCESSED_TEXT_COLUMNS, STORE_SCHEMA
+from cardflow.schema import COLUMNS, PROCESSED_COLUMNS, PROCESSED_TEXT_COLUMNS, STORE_SCHEMA
 from cardflow.sources import store as sink
+from cardflow.sources.csvfiles import file_lines
 from cardflow.streaming.transforms import kept_records, priced_at_send_time
 
 STORE_TRIGGER = "6 seconds"
@@ -212,29 +213,21 @@ def start_append(df: DataFrame, target: str, checkpoint: str, trigger=None) -> S
 
 
 def landing_file_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """New CSV files in ``folder`` as a stream: one row per file, with its
-    path and whole text. The file source's checkpoint remembers which files
-    were processed, so each is read once, even across restarts."""
-    reader = spark.readStream.format("text").option("wholetext", "true").option("recursiveFileLookup", "true")
+    """New CSV files in ``folder`` as a stream of their lines. The file source's checkpoint
+    remembers which files were processed, so each is read once, even across restarts."""
+    reader = spark.readStream.format("text").option("lineSep", "\n").option("recursiveFileLookup", "true")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.load(folder).select(F.col("_metadata.file_path").alias("file_path"), F.col("value").alias("text"))
+    return file_lines(reader.load(folder))
 
 
-def file_lines(files: DataFrame, file_name) -> DataFrame:
-    """Whole files to (file_name, line_no, line); a final newline ends the last line."""
-    body = F.regexp_replace(F.col("text"), r"\n$", "")
-    return files.select(
-        file_name.alias("file_name"), F.posexplode(F.split(body, "\n", -1)).alias("pos", "line")
-    ).select("file_name", (F.col("pos") + 1).cast("bigint").alias("line_no"), "line")
-
-
-def start_landing(files: DataFrame, file_name, target: str, checkpoint: str, trigger=None) -> StreamingQuery:
+def start_landing(lines: DataFrame, file_name, target: str, checkpoint: str, trigger=None) -> StreamingQuery:
     """Parse each micro-batch of new landing files into transactions and
-    write them to ``target/batch=<id>``."""
+    write them to ``target/batch=<id>``. Large files are parsed by many tasks."""
     def process(batch: DataFrame, batch_id: int) -> None:
-        lines = file_lines(batch, file_name)
-        landing.good_transactions(lines).write.mode("overwrite").parquet(f"{target}/batch={batch_id}")
+        records, _ = landing.file_transactions(batch)
+        kept = records.where("kept").select(file_name.alias("file_name"), "line_no", *COLUMNS)
+        kept.write.mode("overwrite").parquet(f"{target}/batch={batch_id}")
 
-    writer = files.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
+    writer = lines.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
     return _trigger(writer, trigger).start()
