@@ -57,7 +57,11 @@ def fetch_status_counts(pages: DataFrame) -> DataFrame:
 def rate_asof(left: DataFrame, time_col: str, pages: DataFrame, bucket_seconds: int = 3600) -> DataFrame:
     """Each left row with ``fetch_id`` and ``rate`` of the latest valid fetch
     at or before ``time_col`` (ties to the larger fetch id), null if none."""
-    rates = valid_rates(pages)
+    return known_rate_asof(left, time_col, valid_rates(pages), bucket_seconds)
+
+
+def known_rate_asof(left: DataFrame, time_col: str, rates: DataFrame, bucket_seconds: int = 3600) -> DataFrame:
+    """:func:`rate_asof` with rates already read from their pages (fetch_id, fetched_at, rate)."""
     return asof_join(
         left, rates,
         left_key=F.struct(F.col(time_col).alias("t"), F.lit(_MAX_ID).alias("i")),

@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
+from datetime import date, timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cardflow.functions.dates import calendar_date
 from cardflow.operators import batches, stats
 from cardflow.operators import store as ops
 from cardflow.plans.transactions import REPORT_RATE, clean_transactions
 from cardflow.schema import PROCESSED_COLUMNS, PROCESSED_TEXT_COLUMNS, VND_TYPE
 from cardflow.sources import store as sink
+from cardflow.sources import storefiles, versions
 from cardflow.sources.tables import read_table
 from cardflow.sources.workspace import checkpoint_root, new_work_dir
 
@@ -55,6 +59,77 @@ def publish_store_snapshot(spark: SparkSession, tables_dir: str, target: str | N
     return sink.read_store(spark, target)
 
 
+def publish_snapshot_version(spark: SparkSession, records: DataFrame, target: str) -> int:
+    """Publish a compacted copy of ``records`` as the next version at ``target``; earlier versions stay readable."""
+    data = records.select(*PROCESSED_COLUMNS).hint("rebalance")
+    return versions.publish(spark, lambda path: sink.write_store(data, path), target)
+
+
+def changed_days(spark: SparkSession, target: str, old: int, new: int) -> DataFrame:
+    """Days whose number of records differs between two published versions, with count and value in each.
+
+    Records without a valid date are one day with null parts.
+    """
+    days = []
+    for number, name in ((old, "old"), (new, "new")):
+        records = ops.typed_amount(sink.read_store(spark, versions.version_path(target, number)))
+        days.append(stats.with_period(records).select("year", "month", "day", F.lit(name).alias("version"), "amount_vnd"))
+    both = days[0].unionByName(days[1]).groupBy("year", "month", "day").agg(*[
+        measure for name in ("old", "new") for measure in (
+            F.count_if(F.col("version") == name).alias(f"{name}_count"),
+            F.coalesce(F.sum(F.when(F.col("version") == name, F.col("amount_vnd"))), F.lit(0.0)).alias(f"{name}_vnd"))])
+    return both.where("old_count != new_count").select("year", "month", "day", "old_count", "new_count", "old_vnd", "new_vnd")
+
+
+def snapshot_version_changes(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
+    """Publish the store as it was before the storing stream, then as it is, and report the days that differ."""
+    target = target or f"{new_work_dir(spark, 'snapshots')}/processed"
+    records = store_records(spark, tables_dir)
+    old = publish_snapshot_version(spark, records.where(F.col("file_path").contains("legacy")), target)
+    return changed_days(spark, target, old, publish_snapshot_version(spark, records, target))
+
+
+def read_store_folder(spark: SparkSession, store: str) -> DataFrame:
+    """Every record in the store folder's files as text, and its amount as a double."""
+    files = storefiles.read_list(spark, store, storefiles.update_list(spark, store))
+    return ops.typed_amount(storefiles.read_files(spark, files)).select(*PROCESSED_COLUMNS)
+
+
+def report_store(spark: SparkSession, store: str, target: str) -> DataFrame:
+    """Count and value by day, month and year of all files in the store folder, published at ``target``.
+
+    The report has the number of the store's file list that it covers. Files that arrive while it runs wait for
+    the next one, and without new files the published report is returned as it is.
+    """
+    number = storefiles.update_list(spark, store)
+    if number not in versions.published(spark, target):
+        records = ops.typed_amount(storefiles.read_files(spark, storefiles.read_list(spark, store, number)))
+        versions.publish(spark, lambda path: stats.all_grain_stats(records).write.parquet(path), target, number)
+    return spark.read.parquet(versions.version_path(target, number))
+
+
+def merchant_months(spark: SparkSession, store: str, month: date) -> DataFrame:
+    """What each merchant took in the month of ``month`` and in the month before, by the records' own dates.
+
+    Only files that can hold one of the two months are opened.
+    """
+    start = month.replace(day=1)
+    before = (start - timedelta(days=1)).replace(day=1)
+    end = (start + timedelta(days=32)).replace(day=1)
+    files = storefiles.read_list(spark, store, storefiles.update_list(spark, store))
+    files = files.where((F.col("last_date") >= F.lit(before)) & (F.col("first_date") < F.lit(end)))
+    day = calendar_date(F.col("year"), F.col("month"), F.col("day"))
+    records = ops.typed_amount(storefiles.read_files(spark, files)).select("merchant_name", "amount_vnd", day.alias("date"))
+    now = F.col("date") >= F.lit(start)
+
+    def total(when):
+        return F.coalesce(F.sum(F.when(when, F.col("amount_vnd"))), F.lit(0.0))
+
+    return records.where((F.col("date") >= F.lit(before)) & (F.col("date") < F.lit(end))).groupBy("merchant_name").agg(
+        F.count_if(now).alias("txn_count"), total(now).alias("total_vnd"),
+        F.count_if(~now).alias("prev_count"), total(~now).alias("prev_vnd"))
+
+
 def refresh_stats(spark: SparkSession, records: DataFrame, target: str) -> DataFrame:
     """Recompute all-grain statistics from store records and replace ``target``."""
     result = stats.all_grain_stats(ops.typed_amount(records))

@@ -9,17 +9,16 @@ processing-time trigger.
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardflow.operators.checkpoint import resume_offsets
+from cardflow.operators.checkpoint import committed, resume_offsets, runs
+from cardflow.plans.store import report_store
 from cardflow.plans.transactions import REPORT_RATE
-from cardflow.schema import PROCESSED_COLUMNS, TOPIC_SCHEMA
+from cardflow.schema import COMMIT_SCHEMA, PROCESSED_COLUMNS, TOPIC_SCHEMA
 from cardflow.sources.store import is_directory, path_exists
 from cardflow.sources.tables import read_table, table_path
-from cardflow.sources.workspace import new_work_dir
+from cardflow.sources.workspace import new_work_dir, written
 from cardflow.streaming import jobs
 
 DRAIN = "available_now"
@@ -64,25 +63,46 @@ def stream_store_batch_rates(spark: SparkSession, tables_dir: str, run_id: str =
     return jobs.read_ledger(spark, f"{work}/store", run_id)
 
 
-def resume_stream_after_stop(spark: SparkSession, tables_dir: str, run_id: str | None = None,
-                             on_missing_rate: str = "fail", store: str | None = None) -> DataFrame:
-    """Restart the storing stream after a stop: read the run's checkpoint
-    first, then process exactly the records no committed batch has read.
+def resume_run(spark: SparkSession, tables_dir: str, store: str, run_id: str | None = None,
+               on_missing_rate: str = "fail") -> tuple[str, int]:
+    """Restart a stopped run of the storing stream (the latest by default), so that ``store`` gains what it hasn't read.
 
-    They are appended to ``store`` (a new one by default) under a run of their
-    own, so no batch written before is touched.
+    Where to go on follows from the run's checkpoint and from the batches that earlier restarts committed in
+    ``store``. New batches are numbered after the last committed one: files in the store stay as they are, and
+    only a batch that never got to its commit is written anew. Returns the run and its first new batch.
     """
-    commits = read_table(spark, tables_dir, "offset_commits")
+    columns = [f.name for f in COMMIT_SCHEMA.fields]
+    commits = runs(read_table(spark, tables_dir, "offset_commits").select(*columns), run_id)
+    run_id = run_id or commits.agg(F.max("run_id")).first()[0] or "first"
+    commits = written(commits.unionByName(jobs.read_commits(spark, store).where(F.col("run_id") == run_id)), "resume-commits")
+    last = committed(commits).agg(F.max("batch_id")).first()[0]
+    first_batch = 0 if last is None else last + 1
+
     offsets = resume_offsets(commits, read_table(spark, tables_dir, "txn_messages").select("partition", "offset"), run_id)
-    starts = offsets.select(F.col("partition").alias("_p"), "resume_offset")
+    starts = written(offsets.select(F.col("partition").alias("_p"), "resume_offset"), "resume-offsets")
     stream = topic_stream(spark, tables_dir)
     unread = stream.join(starts, (stream["partition"] == starts["_p"]) & (stream["offset"] >= starts["resume_offset"]))
-    unread = unread.drop("_p", "resume_offset")
-    work = new_work_dir(spark, "resume")
-    store, resumed = store or f"{work}/store", f"{run_id or 'latest'}-resumed-{uuid.uuid4().hex}"
-    _run(jobs.start_store(unread, _pages_loader(spark, tables_dir), store, f"{work}/checkpoint",
-                          resumed, trigger=DRAIN, on_missing_rate=on_missing_rate))
-    return jobs.read_ledger(spark, store, resumed)
+    _run(jobs.start_store(unread.drop("_p", "resume_offset"), _pages_loader(spark, tables_dir), store,
+                          f"{new_work_dir(spark, 'resume')}/checkpoint", run_id, trigger=DRAIN,
+                          on_missing_rate=on_missing_rate, first_batch=first_batch))
+    return run_id, first_batch
+
+
+def resume_stream_after_stop(spark: SparkSession, tables_dir: str, run_id: str | None = None,
+                             on_missing_rate: str = "fail", store: str | None = None) -> DataFrame:
+    """The rows that a restart of the storing stream adds to ``store`` (a new one by default)."""
+    store = store or f"{new_work_dir(spark, 'resume')}/store"
+    return jobs.read_ledger(spark, store, *resume_run(spark, tables_dir, store, run_id, on_missing_rate))
+
+
+def nightly_report(spark: SparkSession, tables_dir: str, store: str, target: str, run_id: str | None = None,
+                   on_missing_rate: str = "fail") -> DataFrame:
+    """Bring ``store`` up to date from the topic, then report count and value by day, month and year of all its files.
+
+    The report is published at ``target`` as a new version. A second run without new records leaves both as they are.
+    """
+    resume_run(spark, tables_dir, store, run_id, on_missing_rate)
+    return report_store(spark, store, target)
 
 
 def stream_status_counts(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -62,3 +62,14 @@ STORE_SCHEMA = T.StructType(
     [T.StructField(c, T.StringType(), True) for c in PROCESSED_TEXT_COLUMNS]
     + [T.StructField("amount_vnd", VND_TYPE, True)]
 )
+
+# The storing stream's checkpoint: what each attempt at a batch read per partition.
+COMMIT_SCHEMA = T.StructType([
+    T.StructField("run_id", T.StringType(), True),
+    T.StructField("batch_id", T.LongType(), True),
+    T.StructField("partition", T.IntegerType(), True),
+    T.StructField("start_offset", T.LongType(), True),
+    T.StructField("end_offset", T.LongType(), True),
+    T.StructField("trigger_at", T.TimestampType(), True),
+    T.StructField("committed_at", T.TimestampType(), True),
+])

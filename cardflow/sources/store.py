@@ -85,6 +85,12 @@ def is_directory(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p) and fs.getFileStatus(p).isDirectory())
 
 
+def hidden_beside(target: str, purpose: str) -> str:
+    """A new path next to ``target`` that Spark's readers of the folder above don't see."""
+    folder, _, _ = target.rstrip("/").rpartition("/")
+    return f"{folder}/_{purpose}-{uuid.uuid4().hex}"
+
+
 def replace_folder(spark: SparkSession, staged: str, target: str) -> None:
     """Swap a completely written folder into place of ``target``.
 
@@ -93,7 +99,7 @@ def replace_folder(spark: SparkSession, staged: str, target: str) -> None:
     """
     fs, t, jvm = _jvm_fs(spark, target)
     s = jvm.org.apache.hadoop.fs.Path(staged)
-    old = jvm.org.apache.hadoop.fs.Path(f"{target.rstrip('/')}.old-{uuid.uuid4().hex}")
+    old = jvm.org.apache.hadoop.fs.Path(hidden_beside(target, "old"))
     had_old = fs.exists(t)
     if had_old and not fs.rename(t, old):
         raise RuntimeError(f"could not move the previous copy at {target} aside")
@@ -108,6 +114,6 @@ def replace_folder(spark: SparkSession, staged: str, target: str) -> None:
 def write_replacing(spark: SparkSession, write, target: str) -> None:
     """Run ``write(staging_path)`` and then replace ``target`` with its output,
     so readers never see a half-written copy."""
-    staged = f"{target.rstrip('/')}.staging-{uuid.uuid4().hex}"
+    staged = hidden_beside(target, "staging")
     write(staged)
     replace_folder(spark, staged, target)

@@ -10,6 +10,8 @@ last committed batch ended.
 
 from __future__ import annotations
 
+from datetime import datetime, timezone
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -18,13 +20,15 @@ from pyspark.sql.streaming import StreamingQuery
 from cardflow.functions import messages as msg
 from cardflow.functions.dates import calendar_date, event_time
 from cardflow.functions.money import convert_exact
-from cardflow.operators import landing, rules
-from cardflow.schema import COLUMNS, PROCESSED_COLUMNS, PROCESSED_TEXT_COLUMNS, STORE_SCHEMA
+from cardflow.operators import landing, rates, rules
+from cardflow.schema import COLUMNS, COMMIT_SCHEMA, PROCESSED_COLUMNS, PROCESSED_TEXT_COLUMNS, STORE_SCHEMA
 from cardflow.sources import store as sink
 from cardflow.sources.csvfiles import file_lines
 from cardflow.streaming.transforms import kept_records, priced_at_send_time
 
 STORE_TRIGGER = "6 seconds"
+DAY = 24 * 3600 * 1_000_000
+SAVED_RATES = "fetch_id long, fetched_at timestamp, rate decimal(18,6), until long"
 LEDGER_SCHEMA = T.StructType([
     T.StructField("partition", T.IntegerType(), True), T.StructField("offset", T.LongType(), True), *STORE_SCHEMA.fields])
 
@@ -69,23 +73,56 @@ def start_console(records: DataFrame, rate, checkpoint: str, trigger=None,
     return _trigger(writer, trigger).start()
 
 
+def batch_rates(spark: SparkSession, pages: DataFrame, saved: str, first: int, last: int) -> DataFrame:
+    """The rates for records sent from ``first`` to ``last`` (microseconds), written to ``saved`` before they price any.
+
+    What an attempt at the same batch has saved there stays in force: pages that arrived since then
+    count only for records sent later than those it knew, so a replay stores the same amounts.
+    """
+    at = F.unix_micros("fetched_at")
+    known = spark.read.schema(SAVED_RATES).parquet(saved) if sink.path_exists(spark, saved) else None
+    until = known.agg(F.max("until")).first()[0] if known else None
+    if until is not None and until >= last:
+        return known
+    # The rate in force at first is nearly always a day old at most; older pages are read only if it isn't.
+    for oldest in (first - DAY, None):
+        fresh = pages.where(at <= last) if oldest is None else pages.where((at <= last) & (at >= oldest))
+        fresh = rates.valid_rates(fresh).select("fetch_id", "fetched_at", "rate")
+        if until is not None:
+            fresh = known.select("fetch_id", "fetched_at", "rate").unionByName(fresh.where(at > until))
+        in_force = fresh.where(at <= first).agg(F.max(at)).first()[0]
+        if in_force is not None:
+            fresh = fresh.where(at >= in_force)
+            break
+    fresh = fresh.withColumn("until", F.lit(last).cast("long"))
+    sink.write_replacing(spark, lambda path: fresh.write.parquet(path), saved)
+    return spark.read.schema(SAVED_RATES).parquet(saved)
+
+
 def store_batch(spark: SparkSession, batch: DataFrame, batch_id: int, *, pages_loader,
                 store: str, run_id: str, on_missing_rate: str = "fail") -> None:
     """Price one micro-batch with freshly read rates and write it once.
 
-    Rows go to ``store/run=<run_id>/batch=<batch_id>`` (CSV with header),
-    a ledger with partition and offset to ``store/_ledger``, and the offset
-    range read per partition to ``store/_commits``. Every write replaces the
-    batch's own folder, so a replayed batch leaves one copy.
+    Rows go to ``store/run=<run_id>/batch=<batch_id>`` (CSV with header), in place once they are complete;
+    the rates used to ``store/_rates``, a ledger with partition and offset to ``store/_ledger``, and last the
+    offset range read per partition to ``store/_commits``, which is where a restart goes on. Every write
+    replaces the batch's own folder, so a replayed batch leaves one copy. A batch without records writes nothing.
 
     A batch whose kept records find no rate at all fails by default, which
     leaves it to be retried; ``on_missing_rate='skip'`` drops it instead.
     """
     if on_missing_rate not in ("fail", "skip"):
         raise ValueError("on_missing_rate must be 'fail' or 'skip'")
+    own = f"run={run_id}/batch={batch_id}"
+    trigger_at = F.lit(datetime.now(timezone.utc))
     batch = batch.persist()
     try:
-        priced = priced_at_send_time(batch, pages_loader()).persist()
+        sent = F.unix_micros(F.col("timestamp").cast("timestamp"))
+        first, last = batch.agg(F.min(sent), F.max(sent)).first()
+        if last is None:
+            return
+        known = batch_rates(spark, pages_loader(), f"{store}/_rates/{own}", first, last)
+        priced = priced_at_send_time(batch, known).persist()
         try:
             counts = priced.agg(
                 F.count(F.lit(1)).alias("kept"), F.count("rate").alias("priced")
@@ -93,20 +130,18 @@ def store_batch(spark: SparkSession, batch: DataFrame, batch_id: int, *, pages_l
             if counts["kept"] > 0 and counts["priced"] == 0 and on_missing_rate == "fail":
                 raise RuntimeError(f"no exchange rate available for batch {batch_id}")
             rows = priced.where(F.col("rate").isNotNull())
-            folder = f"{store}/run={run_id}/batch={batch_id}"
             if counts["priced"] > 0:
-                sink.write_store(rows.select(*PROCESSED_COLUMNS), folder)
-                rows.select("partition", "offset", *PROCESSED_COLUMNS).write.mode("overwrite").parquet(
-                    f"{store}/_ledger/run={run_id}/batch={batch_id}"
-                )
+                sink.write_replacing(spark, lambda path: sink.write_store(rows.select(*PROCESSED_COLUMNS), path), f"{store}/{own}")
+                rows.select("partition", "offset", *PROCESSED_COLUMNS).write.mode("overwrite").parquet(f"{store}/_ledger/{own}")
             ranges = batch.groupBy("partition").agg(
                 F.min("offset").alias("start_offset"), (F.max("offset") + 1).alias("end_offset")
             ).select(
                 F.lit(run_id).alias("run_id"), F.lit(batch_id).cast("bigint").alias("batch_id"),
-                "partition", "start_offset", "end_offset",
+                "partition", "start_offset", "end_offset", trigger_at.alias("trigger_at"),
                 F.current_timestamp().alias("committed_at"),
             )
-            ranges.write.mode("overwrite").parquet(f"{store}/_commits/run={run_id}/batch={batch_id}")
+            # One file, which appears as a whole.
+            sink.write_replacing(spark, lambda path: ranges.coalesce(1).write.parquet(path), f"{store}/_commits/{own}")
         finally:
             priced.unpersist()
     finally:
@@ -114,28 +149,38 @@ def store_batch(spark: SparkSession, batch: DataFrame, batch_id: int, *, pages_l
 
 
 def start_store(records: DataFrame, pages_loader, store: str, checkpoint: str, run_id: str,
-                trigger=STORE_TRIGGER, on_missing_rate: str = "fail") -> StreamingQuery:
+                trigger=STORE_TRIGGER, on_missing_rate: str = "fail", first_batch: int = 0) -> StreamingQuery:
     """Store the topic in micro-batches priced with a rate read per batch.
 
     ``pages_loader()`` returns the fetched rate pages as of now; it is
-    called once per batch.
+    called once per batch. A query with a new checkpoint numbers its batches
+    from 0 again; ``first_batch`` is added, so that a run goes on where it stopped.
     """
     spark = records.sparkSession
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        store_batch(spark, batch, batch_id, pages_loader=pages_loader, store=store,
+        store_batch(spark, batch, first_batch + batch_id, pages_loader=pages_loader, store=store,
                     run_id=run_id, on_missing_rate=on_missing_rate)
 
     writer = records.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
     return _trigger(writer, trigger).start()
 
 
-def read_ledger(spark: SparkSession, store: str, run_id: str) -> DataFrame:
-    """Rows that one run of the storing stream stored, with partition and offset."""
+def read_commits(spark: SparkSession, store: str) -> DataFrame:
+    """The offset ranges that batches in ``store`` have committed, as in any run's checkpoint."""
+    commits = f"{store}/_commits"
+    if not sink.path_exists(spark, commits):
+        return spark.createDataFrame([], COMMIT_SCHEMA)
+    return spark.read.schema(COMMIT_SCHEMA).option("recursiveFileLookup", "true").parquet(commits)
+
+
+def read_ledger(spark: SparkSession, store: str, run_id: str, first_batch: int = 0) -> DataFrame:
+    """Rows that one run of the storing stream stored from its batch ``first_batch`` on, with partition and offset."""
     ledger = f"{store}/_ledger/run={run_id}"
     if not sink.path_exists(spark, ledger):
         return spark.createDataFrame([], LEDGER_SCHEMA)
-    return spark.read.parquet(ledger).select("partition", "offset", *PROCESSED_COLUMNS)
+    rows = spark.read.schema(T.StructType([*LEDGER_SCHEMA.fields, T.StructField("batch", T.LongType())])).parquet(ledger)
+    return rows.where(F.col("batch") >= first_batch).select("partition", "offset", *PROCESSED_COLUMNS)
 
 
 def _merge_snapshot(spark: SparkSession, updates: DataFrame, keys: list[str], target: str) -> None:

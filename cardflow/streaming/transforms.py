@@ -16,12 +16,13 @@ def kept_records(records: DataFrame, keep=("partition", "offset", "timestamp"))
     return rules.accepted(msg.parse_messages(records, list(keep)))
 
 
-def priced_at_send_time(records: DataFrame, pages: DataFrame) -> DataFrame:
-    """Kept records priced with the latest valid rate fetched by their send time.
+def priced_at_send_time(records: DataFrame, known_rates: DataFrame) -> DataFrame:
+    """Kept records priced with the latest rate fetched by their send time.
 
-    Records with no earlier rate keep a null rate and amount.
+    ``known_rates`` has fetch_id, fetched_at and rate. Records with no earlier
+    rate keep a null rate and amount.
     """
-    priced = rates.rate_asof(kept_records(records), "timestamp", pages)
+    priced = rates.known_rate_asof(kept_records(records), "timestamp", known_rates)
     return priced.select(
         "partition", "offset", "timestamp", "fetch_id", "rate", *PROCESSED_TEXT_COLUMNS,
         convert_exact(F.col("amount_usd"), F.col("rate")).alias("amount_vnd"),
