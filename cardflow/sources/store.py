@@ -80,6 +80,17 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    fs, p, _ = _jvm_fs(spark, path)
+    fs.mkdirs(p)
+
+
+def modified(spark: SparkSession, path: str) -> int:
+    """When a file or folder was last written, in milliseconds."""
+    fs, p, _ = _jvm_fs(spark, path)
+    return fs.getFileStatus(p).getModificationTime()
+
+
 def is_directory(spark: SparkSession, path: str) -> bool:
     fs, p, _ = _jvm_fs(spark, path)
     return bool(fs.exists(p) and fs.getFileStatus(p).isDirectory())
