@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cardflow.functions.dates import calendar_date, event_time
+from cardflow.operators.scan import running_aggregate
 
 CARD = ["user_id", "card"]
 
@@ -69,6 +70,21 @@ def used_in_two_states(accepted: DataFrame, span_minutes: int = 60) -> DataFrame
         F.array_join("states", ",").alias("states"))
 
 
+def refunds_above_purchases(settled: DataFrame) -> DataFrame:
+    """(card, merchant, t) where a card got a refund at t and has by then been refunded more there than it paid.
+
+    ``settled`` are transactions without errors, with ``amount_usd``. Running sums go over one row per minute.
+    """
+    spent = F.greatest("amount_usd", F.lit(0))
+    per_minute = with_event_minute(settled).groupBy(*CARD, "merchant_name", "minute").agg(
+        F.sum(spent).alias("spent"), F.sum(spent - F.col("amount_usd")).alias("returned"))
+    for amount, total in (("spent", "paid_usd"), ("returned", "refunded_usd")):
+        per_minute = running_aggregate(per_minute, [*CARD, "merchant_name"], "minute", amount, total)
+    return per_minute.where((F.col("returned") > 0) & (F.col("refunded_usd") > F.col("paid_usd"))).select(
+        *CARD, "merchant_name", minute_to_ts(F.col("minute")).alias("at"),
+        *[F.col(c).cast("decimal(22,2)").alias(c) for c in ("paid_usd", "refunded_usd")])
+
+
 def common_purchase_points(classified: DataFrame, days: int = 30) -> DataFrame:
     """Merchants where cards were used within ``days`` days before the day of their first fraud.
 

@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 from cardflow.functions import messages as msg
 from cardflow.functions.money import convert_exact
 from cardflow.operators import rules
+from cardflow.operators.asof import asof_join
 from cardflow.operators.checkpoint import committed, runs
-from cardflow.operators.rates import rate_asof
+from cardflow.operators.rates import extract_rates, known_rate_asof, rate_asof
 from cardflow.schema import PROCESSED_TEXT_COLUMNS
 
 OFFSET_BLOCK = 64
@@ -94,3 +95,37 @@ def audit(records: DataFrame, commits: DataFrame, pages: DataFrame) -> DataFrame
     total = F.when(F.col("rate").isNotNull(), F.coalesce("total_vnd", zero.cast("decimal(34,2)"))).cast("decimal(34,2)")
     return rates.join(counts, batch, "left").select(
         *batch, *[F.coalesce(c, zero).alias(c) for c in ("records", *rules.STATUSES)], "rate", total.alias("total_vnd"))
+
+
+def lost_batches(ranges: DataFrame, pages: DataFrame) -> DataFrame:
+    """Committed batches that stored nothing, as the last fetch by their trigger gave no rate.
+
+    ``rate`` is that of the first fetch after the trigger that gave one, null if there is none yet.
+    """
+    batches = ranges.groupBy("run_id", "batch_id").agg(F.max("trigger_at").alias("trigger_at"))
+    fetches = extract_rates(pages)
+    last = known_rate_asof(batches, "trigger_at", fetches)
+    lost = last.where(F.col("rate").isNull()).select("run_id", "batch_id", "trigger_at")
+    # Backwards in time, the first fetch after the trigger is the last one before it.
+    at, fetched = F.unix_micros("trigger_at"), F.unix_micros("fetched_at")
+    return asof_join(
+        lost, fetches.where(F.col("rate").isNotNull()),
+        left_key=F.struct((-at - 1).alias("t"), F.lit(2**63 - 1).alias("i")), left_pos=-at - 1,
+        right_key=F.struct((-fetched).alias("t"), (-F.col("fetch_id")).alias("i")), right_pos=-fetched,
+        payload=["rate"], bucket_width=3_600_000_000)
+
+
+def recovered(records: DataFrame, ranges: DataFrame, lost: DataFrame) -> DataFrame:
+    """Accepted records that only ``lost`` batches read, priced with the batches' ``rate``; those without one wait.
+
+    A record that several of them read comes with the first.
+    """
+    batch = ["run_id", "batch_id"]
+    priced = lost.where(F.col("rate").isNotNull()).select(*batch, "rate")
+    read = records_in_ranges(records.select("partition", "offset", "value"), ranges.join(priced.select(*batch), batch, "left_semi"))
+    stored = records_in_ranges(read.select("partition", "offset"), ranges.join(lost.select(*batch), batch, "left_anti"))
+    read = read.join(stored.select("partition", "offset"), ["partition", "offset"], "left_anti")
+    first = read.groupBy("partition", "offset").agg(F.min_by(F.struct(*batch, "value"), "batch_id").alias("first"))
+    parsed = msg.parse_messages(first.select("partition", "offset", "first.*"), [*batch, "partition", "offset"])
+    return rules.accepted(parsed).join(priced, batch).select(
+        *batch, "partition", "offset", *PROCESSED_TEXT_COLUMNS, convert_exact(F.col("amount_usd"), F.col("rate")).alias("amount_vnd"))

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cardflow.functions.dates import calendar_date
+from cardflow.functions.money import parse_amount
 from cardflow.operators import activity, graph, model, rules, sketches, stats
 from cardflow.operators.stats import with_period
 from cardflow.plans.transactions import REPORT_RATE, priced_accepted, transactions
@@ -54,6 +55,13 @@ def stratified_status_sample(spark: SparkSession, tables_dir: str, seed: int = 4
                                       default_fraction, seed)
 
 
+def refunds_above_purchases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cards that were refunded more at a merchant than they had paid there, a sign of refund fraud."""
+    amount = parse_amount(F.col("amount"))
+    settled = transactions(spark, tables_dir).where(F.col("errors") == "").withColumn("amount_usd", amount)
+    return activity.refunds_above_purchases(settled.where(F.col("amount_usd").isNotNull()))
+
+
 def card_velocity_alerts(spark: SparkSession, tables_dir: str, span_minutes: int = 10,
                          threshold: int = 5) -> DataFrame:
     """Cards with at least five accepted transactions within ten minutes."""

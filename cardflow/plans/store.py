@@ -15,7 +15,7 @@ from cardflow.schema import PROCESSED_COLUMNS, PROCESSED_TEXT_COLUMNS, VND_TYPE
 from cardflow.sources import store as sink
 from cardflow.sources import storefiles, versions
 from cardflow.sources.tables import read_table
-from cardflow.sources.workspace import checkpoint_root, new_work_dir
+from cardflow.sources.workspace import checkpoint_root, new_work_dir, written
 
 
 def store_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -220,6 +220,27 @@ def replay_committed_batches(spark: SparkSession, tables_dir: str, run_id: str |
     return rows.select("batch_id", "partition", "offset", *PROCESSED_COLUMNS)
 
 
+def recover_lost_batches(spark: SparkSession, tables_dir: str, run_id: str | None = None,
+                         store: str | None = None) -> DataFrame:
+    """Store the batches of a run (the latest by default) that were committed without a rate, and return their rows.
+
+    Each gets the first rate fetched after it, which is saved in ``store/_late_rates`` before it prices anything and
+    stays in force in later runs. Batches that still have no rate are listed there without one.
+    """
+    store = store or f"{new_work_dir(spark, 'store')}/recovered"
+    records, commits, pages = (read_table(spark, tables_dir, name) for name in ("txn_messages", "offset_commits", "rate_pages"))
+    ranges = batches.committed_ranges(commits, run_id)
+    saved = f"{store}/_late_rates"
+    lost = batches.lost_batches(ranges, pages).select("run_id", "batch_id", "rate")
+    if sink.path_exists(spark, saved):
+        known = spark.read.schema(lost.schema).parquet(saved).where("rate IS NOT NULL")
+        lost = known.unionByName(lost.join(known, ["run_id", "batch_id"], "left_anti"))
+    sink.write_replacing(spark, lambda path: lost.write.parquet(path), saved)
+    rows = written(batches.recovered(records, ranges, spark.read.schema(lost.schema).parquet(saved)), "recovered")
+    write_batches(rows, store)
+    return rows.select("batch_id", "partition", "offset", *PROCESSED_COLUMNS)
+
+
 def append_store_batch(spark: SparkSession, tables_dir: str, run_id: str | None = None,
                        batch_id: int | None = None, store: str | None = None) -> DataFrame:
     """Store one replayed batch twice and read it back: one copy remains.

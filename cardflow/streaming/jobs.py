@@ -66,8 +66,8 @@ def start_console(records: DataFrame, rate, checkpoint: str, trigger=None,
         return _trigger(writer, trigger).start()
 
     def show_and_keep(batch: DataFrame, batch_id: int) -> None:
-        batch.show(truncate=False)
         batch.write.mode("overwrite").parquet(f"{also_to}/batch={batch_id}")
+        batch.sparkSession.read.schema(batch.schema).parquet(f"{also_to}/batch={batch_id}").show(truncate=False)
 
     writer = processed.writeStream.foreachBatch(show_and_keep).option("checkpointLocation", checkpoint)
     return _trigger(writer, trigger).start()
