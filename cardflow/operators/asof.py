@@ -1,17 +1,16 @@
 """As-of join: attach to each left row the latest right row at or before it.
 
-Spark has no native as-of join. This one is built from equi-joins on time
-buckets so that no step sorts or groups all rows in one task:
+Spark has no native as-of join. This one is an equi-join on time buckets, so that
+no step sorts or groups all rows in one task and the left side is read once:
 
-1. Right rows are cut into buckets of ``bucket_seconds``. Within a bucket,
-   each right row is valid from its own key to the next right row's key
-   (a window over one bucket's right rows only).
-2. A left row looks up the interval containing it in its own bucket: an
-   equi-join on the bucket plus a range condition, at most one match.
-3. A left row with no earlier right row in its own bucket takes the last
-   right row of any earlier bucket. That carry is computed on a table with
-   one row per bucket (bounded by the time span divided by the bucket width,
-   not by the data volume), joined back on the bucket.
+1. Each right row is valid from its own key to the next right row's key. Within a
+   bucket of time that is a window over the bucket's rows; the last row of a bucket is
+   followed by the first of the next bucket that has any, found on a table with one row
+   per bucket.
+2. The right row is repeated for every bucket in which it is still valid. These are as
+   many rows as the right side has, and one for each bucket of its time span.
+3. A left row looks up the one interval that holds it in its own bucket. Left rows later
+   than all buckets take the last right row.
 
 Keys are Spark structs compared field by field, so ties on time can be
 broken by a second field (for example the larger fetch id wins).
@@ -38,65 +37,31 @@ def asof_join(
     right_pos: Column,
     payload: list[str],
     bucket_width: int,
-    by: list[str] | None = None,
 ) -> DataFrame:
     """Left rows with ``payload`` columns of the latest right row whose key is
-    at or before the left key, within the same ``by`` group (null when none).
+    at or before the left key (null when none).
 
     ``left_key`` and ``right_key`` must be comparable (same struct shape);
     ``left_pos``/``right_pos`` are numbers, monotone in the keys, that are
     cut into buckets of ``bucket_width``. Every left row is returned once.
     """
-    by = by or []
-    rby = [F.col(c).alias(f"_by_{c}") for c in by]
     r = right.select(
-        *rby,
-        right_key.alias("_rk"),
-        F.floor(right_pos / F.lit(bucket_width)).alias("_b"),
-        *[F.col(c) for c in payload],
-    ).dropDuplicates([f"_by_{c}" for c in by] + ["_rk"])
-    rkeys = [f"_by_{c}" for c in by]
+        right_key.alias("_rk"), F.floor(right_pos / F.lit(bucket_width)).alias("_b"),
+        F.struct(*payload).alias("_hit")).dropDuplicates(["_rk"])
+    later = Window.orderBy("_b")
+    buckets = r.groupBy("_b").agg(F.min("_rk").alias("_first")).select(
+        "_b", F.lead("_first").over(later).alias("_next_first"), F.lead("_b").over(later).alias("_next_b"))
+    following = F.lead("_rk").over(Window.partitionBy("_b").orderBy("_rk"))
+    valid = r.withColumn("_next", following).join(buckets, "_b").select(
+        "_b", "_rk", "_hit", F.coalesce("_next", "_next_first").alias("_next"),
+        F.when(F.col("_next").isNotNull(), F.col("_b")).otherwise(F.col("_next_b")).alias("_until"))
+    intervals = valid.withColumn("_in", F.explode(F.sequence("_b", F.coalesce("_until", "_b"))))
+    last = valid.where(F.col("_next").isNull()).select(
+        F.lit(1).alias("_one"), F.col("_b").alias("_last_b"), F.col("_hit").alias("_last_hit"))
 
-    in_bucket = Window.partitionBy(*rkeys, "_b").orderBy("_rk")
-    intervals = r.withColumn("_next", F.lead("_rk").over(in_bucket))
-
-    # Last right row of each bucket, then the last one of any earlier bucket,
-    # for every bucket a left row falls in.
-    per_bucket = r.groupBy(*rkeys, "_b").agg(
-        F.max_by(F.struct(*[F.col(c) for c in payload]), F.col("_rk")).alias("_last")
-    )
-    l = left.withColumn("_lk", left_key).withColumn("_lb", F.floor(left_pos / F.lit(bucket_width)))
-    left_buckets = l.select(*[F.col(c).alias(f"_by_{c}") for c in by], F.col("_lb").alias("_b")).distinct()
-    last_type = per_bucket.schema["_last"].dataType
-    timeline = (
-        left_buckets.select(*rkeys, "_b", F.lit(0).alias("_side"), F.lit(None).cast(last_type).alias("_last"))
-        .unionByName(per_bucket.select(*rkeys, "_b", F.lit(1).alias("_side"), "_last"))
-    )
-    before = Window.partitionBy(*rkeys).orderBy("_b", "_side").rowsBetween(
-        Window.unboundedPreceding, Window.currentRow
-    )
-    carry = (
-        timeline.withColumn("_carry", F.last("_last", ignorenulls=True).over(before))
-        .where(F.col("_side") == 0)
-        .select(*[F.col(k).alias(f"_c{k}") for k in rkeys], F.col("_b").alias("_cb"), "_carry")
-    )
-
-    ri = intervals.select(
-        *rkeys, F.col("_b").alias("_rb"), "_rk", "_next",
-        F.struct(*[F.col(c) for c in payload]).alias("_hit"),
-    )
-    cond = (l["_lb"] == ri["_rb"]) & (ri["_rk"] <= l["_lk"]) & (
-        ri["_next"].isNull() | (l["_lk"] < ri["_next"])
-    )
-    for c in by:
-        cond = cond & (l[c] == ri[f"_by_{c}"])
-    matched = l.join(ri, cond, "left")
-    ccond = matched["_lb"] == carry["_cb"]
-    for c in by:
-        ccond = ccond & (matched[c] == carry[f"_c_by_{c}"])
-    with_carry = matched.join(carry, ccond, "left")
-    chosen = F.coalesce(F.col("_hit"), F.col("_carry"))
-    return with_carry.select(
-        *[l[c] for c in left.columns],
-        *[chosen.getField(c).alias(c) for c in payload],
-    )
+    l = left.withColumns({"_lk": left_key, "_lb": F.floor(left_pos / F.lit(bucket_width)), "_l1": F.lit(1)})
+    held = (F.col("_lb") == F.col("_in")) & (F.col("_rk") <= F.col("_lk")) & (F.col("_next").isNull() | (F.col("_lk") < F.col("_next")))
+    found = l.join(intervals.drop("_b", "_until"), held, "left").join(  # the last right row is one row
+        F.broadcast(last), (F.col("_l1") == F.col("_one")) & (F.col("_lb") > F.col("_last_b")), "left")
+    chosen = F.coalesce("_hit", "_last_hit")
+    return found.select(*[l[c] for c in left.columns], *[chosen.getField(c).alias(c) for c in payload])

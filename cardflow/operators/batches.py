@@ -18,7 +18,8 @@ from cardflow.operators.checkpoint import committed, runs
 from cardflow.operators.rates import extract_rates, known_rate_asof, rate_asof
 from cardflow.schema import PROCESSED_TEXT_COLUMNS
 
-OFFSET_BLOCK = 64
+#: Ranges are cut into about this many blocks each.
+BLOCKS = 4
 
 
 def committed_ranges(commits: DataFrame, run_id: str | None = None) -> DataFrame:
@@ -32,17 +33,21 @@ def committed_ranges(commits: DataFrame, run_id: str | None = None) -> DataFrame
 def records_in_ranges(records: DataFrame, ranges: DataFrame) -> DataFrame:
     """Records tagged with every batch whose range holds their offset.
 
-    Ranges are cut into blocks of ``OFFSET_BLOCK`` offsets, so a record only
-    meets the ranges of its own block. An empty range holds no record; a
-    record in two ranges appears once for each.
+    Ranges are cut into blocks of offsets, so a record only meets the ranges of
+    its own block. Blocks are sized by the usual length of a range: their number
+    grows with the ranges, not with the records in them. An empty range holds no
+    record; a record in two ranges appears once for each.
     """
-    last = F.floor((F.col("end_offset") - 1) / OFFSET_BLOCK)
-    blocks = ranges.where(F.col("end_offset") > F.col("start_offset")).select(
+    filled = ranges.where(F.col("end_offset") > F.col("start_offset"))
+    usual = filled.agg(F.percentile_approx(F.col("end_offset") - F.col("start_offset"), 0.5)).first()[0] or 1
+    size = max(usual // BLOCKS, 1)
+    last = F.floor((F.col("end_offset") - 1) / size)
+    blocks = filled.select(
         F.col("partition").alias("_partition"), "start_offset", "end_offset", "batch_id", "run_id", "trigger_at",
-        F.explode(F.sequence(F.floor(F.col("start_offset") / OFFSET_BLOCK), last)).alias("_block"),
+        F.explode(F.sequence(F.floor(F.col("start_offset") / size), last)).alias("_block"),
     )
     held = (
-        (F.col("partition") == F.col("_partition")) & (F.floor(F.col("offset") / OFFSET_BLOCK) == F.col("_block"))
+        (F.col("partition") == F.col("_partition")) & (F.floor(F.col("offset") / size) == F.col("_block"))
         & (F.col("offset") >= F.col("start_offset")) & (F.col("offset") < F.col("end_offset"))
     )
     return records.join(blocks, held).drop("_partition", "_block", "start_offset")

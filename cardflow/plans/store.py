@@ -169,6 +169,11 @@ def store_duplicate_lines_report(spark: SparkSession, tables_dir: str) -> DataFr
     return ops.duplicate_records(store_records(spark, tables_dir))
 
 
+def by_folder(rows: DataFrame, *columns: str) -> DataFrame:
+    """``rows`` dealt out so that each folder is written by few tasks, a large one by several."""
+    return rows.hint("rebalance", *columns)
+
+
 def backfill_history_store(spark: SparkSession, tables_dir: str, rate=REPORT_RATE,
                            target: str | None = None) -> DataFrame:
     """Clean and price the history file and store it by year and month text.
@@ -183,7 +188,7 @@ def backfill_history_store(spark: SparkSession, tables_dir: str, rate=REPORT_RAT
         clean.withColumn("txn_year", F.col("year")).withColumn("txn_month", F.col("month")),
         extra=["txn_year", "txn_month"],
     )
-    (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    (by_folder(out, "txn_year", "txn_month").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         .options(**sink.CSV_WRITE_OPTIONS).partitionBy("txn_year", "txn_month").csv(target))
     return read_back_processed(spark, target)
 
@@ -200,7 +205,7 @@ def write_batches(rows: DataFrame, store: str) -> None:
         rows.withColumn("run", F.col("run_id")).withColumn("batch", F.col("batch_id")),
         extra=["run", "batch"],
     )
-    (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    (by_folder(out, "run", "batch").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         .options(**sink.CSV_WRITE_OPTIONS).partitionBy("run", "batch").csv(store))
 
 
