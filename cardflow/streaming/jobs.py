@@ -24,6 +24,7 @@ from cardflow.operators import landing, rates, rules
 from cardflow.schema import COLUMNS, COMMIT_SCHEMA, PROCESSED_COLUMNS, PROCESSED_TEXT_COLUMNS, STORE_SCHEMA
 from cardflow.sources import store as sink
 from cardflow.sources.csvfiles import file_lines
+from cardflow.sources.workspace import written
 from cardflow.streaming.transforms import kept_records, priced_at_send_time
 
 STORE_TRIGGER = "6 seconds"
@@ -183,25 +184,37 @@ def read_ledger(spark: SparkSession, store: str, run_id: str, first_batch: int =
     return rows.where(F.col("batch") >= first_batch).select("partition", "offset", *PROCESSED_COLUMNS)
 
 
-def _merge_snapshot(spark: SparkSession, updates: DataFrame, keys: list[str], target: str) -> None:
-    """Replace the rows of ``target`` whose keys appear in ``updates``."""
+def _merge_rows(spark: SparkSession, updates: DataFrame, keys: list[str], target: str) -> None:
+    """Replace the rows of ``target`` whose keys appear in ``updates``, rewriting only the days that these touch.
+
+    An update holds a key's whole new value, so a batch that is merged twice leaves the same rows.
+    """
+    updates = written(updates.withColumn("of_day", _day_of(keys[0])), "updates")
+    merged = updates
     if sink.path_exists(spark, target):
-        current = spark.read.parquet(target)
-        kept = current.join(updates.select(*keys), [current[k].eqNullSafe(updates[k]) for k in keys], "left_anti")
-        merged = kept.unionByName(updates)
-    else:
-        merged = updates
-    sink.write_replacing(spark, lambda path: merged.write.parquet(path), target)
+        current = spark.read.schema(updates.schema).parquet(target)
+        touched = current.join(updates.select("of_day").distinct().alias("t"), current["of_day"].eqNullSafe(F.col("t.of_day")), "left_semi")
+        kept = touched.join(updates.select(*keys).alias("u"), [touched[k].eqNullSafe(F.col(f"u.{k}")) for k in keys], "left_anti")
+        merged = written(kept.unionByName(updates), "merged-days")
+    merged.hint("rebalance", "of_day").write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("of_day").parquet(target)
+
+
+def _day_of(key: str):
+    """The folder of a row: the UTC day of its first key, a date or the start of a window."""
+    return F.coalesce(F.substring(F.col(key).cast("timestamp_ntz").cast("string"), 1, 10), F.lit("none"))
 
 
 def start_running_counts(aggregated: DataFrame, keys: list[str], target: str, checkpoint: str,
                          trigger=None) -> StreamingQuery:
     """Run an aggregating stream in update mode, merging each batch's updated
-    rows into the result table at ``target``. State lives in the checkpoint."""
+    rows into the result table at ``target``. State lives in the checkpoint.
+
+    The first key is a date or timestamp; the table has a folder for each of its days.
+    """
     spark = aggregated.sparkSession
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        _merge_snapshot(spark, batch, keys, target)
+        _merge_rows(spark, batch, keys, target)
 
     writer = aggregated.writeStream.outputMode("update").foreachBatch(merge).option("checkpointLocation", checkpoint)
     return _trigger(writer, trigger).start()

@@ -4,7 +4,10 @@ from pyspark.sql import functions as F
 
 from cardflow.plans import rates, streams, transactions
 from cardflow.plans.topic import parsed_records
+from cardflow.functions.messages import parse_messages
 from cardflow.operators import reports, rules
+from cardflow.schema import TOPIC_SCHEMA
+from cardflow.streaming import jobs
 from tests.compare import rows_of
 
 
@@ -15,6 +18,30 @@ def test_stream_status_counts_equal_batch(spark, data_root):
     assert rows_of(streamed) == rows_of(batch.select("date", "status", "txn_count"))
 
 
+def test_counts_over_several_batches_rewrite_only_their_days(spark, data_root, tmp_path):
+    records = spark.read.parquet(f"{data_root}/sf0.001/txn_messages.parquet")
+    for part, rows in enumerate((records.where("offset % 2 = 0"), records.where("offset % 2 = 1"), records.limit(1))):
+        rows.coalesce(1).write.mode("append").parquet(f"{tmp_path}/topic")
+        stream = jobs.status_counts(spark.readStream.schema(TOPIC_SCHEMA).parquet(f"{tmp_path}/topic"))
+        query = jobs.start_running_counts(stream, ["date", "status"], f"{tmp_path}/counts", f"{tmp_path}/checkpoint", trigger="available_now")
+        query.awaitTermination()
+        files = set(spark.read.parquet(f"{tmp_path}/counts").inputFiles())
+        if part == 1:
+            before = files
+    assert 0 < len(files - before) < len(files)
+    everything = spark.read.parquet(f"{tmp_path}/topic")
+    batch = reports.status_counts_by_date(rules.classify(parse_messages(everything, [])))
+    assert rows_of(spark.read.parquet(f"{tmp_path}/counts").select("date", "status", "txn_count")) == rows_of(
+        batch.select("date", "status", "txn_count"))
+
+
+def test_hourly_volume_keeps_every_record(spark, data_root):
+    tables = f"{data_root}/sf0.001"
+    volume = streams.stream_hourly_volume(spark, tables)
+    assert volume.agg(F.sum("records")).first()[0] == spark.read.parquet(f"{tables}/txn_messages.parquet").count()
+    assert volume.select("window_start").distinct().count() == volume.count()
+
+
 def test_stream_console_equals_clean_messages(spark, data_root):
     tables = f"{data_root}/sf0.001"
     streamed = streams.stream_console_fixed_rate(spark, tables)
