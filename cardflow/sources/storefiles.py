@@ -25,14 +25,22 @@ FILES = "path string, file_path string, bytes long, modified timestamp, records
 RECORDS = "file_path string, line_no long, " + ", ".join(f"{c} string" for c in PROCESSED_COLUMNS)
 
 
-def _exactly(path: str) -> str:
+def exactly(path: str) -> str:
     """``path`` as a pattern that matches only itself."""
     return re.sub(r"([\\*?{}\[\]])", r"\\\1", path)
 
 
+def listing(spark: SparkSession, folder: str) -> DataFrame:
+    """The files below a folder: path, file_path (as Spark's readers name it), bytes and modified."""
+    # Without its content column this source opens no file.
+    return spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(folder).select(
+        "path", F.col("_metadata.file_path").alias("file_path"), F.col("_metadata.file_size").alias("bytes"),
+        F.col("_metadata.file_modification_time").alias("modified"))
+
+
 def read_files(spark: SparkSession, files: DataFrame) -> DataFrame:
     """The records of the listed files: file_path, line_no and the eight stored fields as text."""
-    paths = [_exactly(r.path) for r in files.select("path").collect()]
+    paths = [exactly(r.path) for r in files.select("path").collect()]
     if not paths:
         return spark.createDataFrame([], RECORDS)
     # The store's writer ends every line, also inside a quoted field, with a carriage return and a line break.
@@ -50,11 +58,7 @@ def update_list(spark: SparkSession, store: str) -> int:
     lists = f"{store}/_files"
     current = max(versions.published(spark, lists), default=0)
     known = read_list(spark, store, current) if current else spark.createDataFrame([], FILES)
-    # Without its content column this source opens no file.
-    found = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(store).select(
-        "path", F.col("_metadata.file_path").alias("file_path"), F.col("_metadata.file_size").alias("bytes"),
-        F.col("_metadata.file_modification_time").alias("modified"))
-    found = written(found, "store-listing")
+    found = written(listing(spark, store), "store-listing")
     same = ["file_path", "bytes", "modified"]
     kept, new = known.join(found.select(same), same, "left_semi"), found.join(known.select(same), same, "left_anti")
     if current and new.isEmpty() and kept.count() == known.count():
