@@ -45,7 +45,7 @@ def with_features(df: DataFrame) -> DataFrame:
         df.withColumn("f_amount", F.coalesce(amount, F.lit(0.0)))
         .withColumn("f_amount_missing", amount.isNull().cast(T.DoubleType()))
         .withColumn("f_hour", F.coalesce((minutes / 60).cast(T.DoubleType()), F.lit(-1.0)))
-        .withColumn("f_weekday", F.dayofweek("date").cast(T.DoubleType()))
+        .withColumn("f_weekday", F.coalesce(F.dayofweek("date"), F.lit(0)).cast(T.DoubleType()))
         .withColumn("f_error", (F.coalesce(F.col("errors"), F.lit("")) != "").cast(T.DoubleType()))
         .withColumn("f_online", F.coalesce((F.col("merchant_city") == "ONLINE").cast(T.DoubleType()), F.lit(0.0)))
         .withColumns({f"c_{c}": F.pmod(F.xxhash64(F.coalesce(c, F.lit(""))), F.lit(CATEGORIES)).cast("string") for c in CATEGORICAL})
@@ -64,8 +64,8 @@ def fraud_pipeline(max_iter: int = 20, max_depth: int = 5, seed: int = 7) -> Pip
     return Pipeline(stages=[*indexers, assembler, gbt])
 
 
-def train(train_rows: DataFrame) -> PipelineModel:
-    return fraud_pipeline().fit(with_features(train_rows))
+def train(train_rows: DataFrame, **settings) -> PipelineModel:
+    return fraud_pipeline(**settings).fit(with_features(train_rows))
 
 
 def score(model: PipelineModel, rows: DataFrame) -> DataFrame:

@@ -12,9 +12,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cardflow.operators import model
 from cardflow.operators.checkpoint import committed, resume_offsets, runs
 from cardflow.plans.store import report_store
-from cardflow.plans.transactions import REPORT_RATE
+from cardflow.plans.transactions import REPORT_RATE, transactions
 from cardflow.schema import COMMIT_SCHEMA, PROCESSED_COLUMNS, TOPIC_SCHEMA
 from cardflow.sources.store import is_directory, path_exists
 from cardflow.sources.tables import read_table, table_path
@@ -105,6 +106,25 @@ def nightly_report(spark: SparkSession, tables_dir: str, store: str, target: str
     return report_store(spark, store, target)
 
 
+def stream_fraud_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Score every topic record for fraud as it arrives, with a model trained on the labelled history.
+
+    The model is saved and loaded again for scoring. How well it ranks the records that turn out to be labelled, as
+    the area under the ROC curve, is written beside the scores.
+    """
+    work = new_work_dir(spark, "fraud-scores")
+    # Frauds are few: shallow trees rank new records better than those that fit each known case.
+    model.train(model.labelled(transactions(spark, tables_dir)), max_depth=2).write().save(f"{work}/model")
+    _run(jobs.start_fraud_scores(topic_stream(spark, tables_dir), f"{work}/model", f"{work}/scores", f"{work}/checkpoint", trigger=DRAIN))
+    schema = "partition int, offset long, score double, is_fraud string"
+    scores = spark.read.schema(schema).option("recursiveFileLookup", "true").parquet(f"{work}/scores")
+    labelled = scores.where("is_fraud IN ('Yes', 'No') AND score IS NOT NULL").withColumn("label", (F.col("is_fraud") == "Yes").cast("double"))
+    if labelled.select("label").distinct().count() == 2:
+        found = spark.range(1).select(F.lit(model.area_under_roc(labelled)).alias("area_under_roc"))
+        found.write.json(f"{work}/quality")
+    return scores.drop("is_fraud")
+
+
 def stream_status_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Running counts per transaction date and status, updated each batch."""
     work = new_work_dir(spark, "status-stream")

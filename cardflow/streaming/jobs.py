@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from datetime import datetime, timezone
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -20,7 +21,7 @@ from pyspark.sql.streaming import StreamingQuery
 from cardflow.functions import messages as msg
 from cardflow.functions.dates import calendar_date, event_time
 from cardflow.functions.money import convert_exact
-from cardflow.operators import landing, rates, rules
+from cardflow.operators import landing, model, rates, rules
 from cardflow.schema import COLUMNS, COMMIT_SCHEMA, PROCESSED_COLUMNS, PROCESSED_TEXT_COLUMNS, STORE_SCHEMA
 from cardflow.sources import store as sink
 from cardflow.sources.csvfiles import file_lines
@@ -270,6 +271,23 @@ def start_append(df: DataFrame, target: str, checkpoint: str, trigger=None) -> S
     return _trigger(writer, trigger).start()
 
 
+def start_fraud_scores(records: DataFrame, model_path: str, target: str, checkpoint: str, trigger=None) -> StreamingQuery:
+    """Score topic records with the fraud model saved at ``model_path``, each micro-batch into ``target/batch=<id>``.
+
+    A record whose payload can't be read has no score; missing or unknown fields don't keep one from being scored.
+    """
+    fitted = PipelineModel.load(model_path)
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        parsed = msg.parse_messages(batch, ["partition", "offset"]).withColumn("date", calendar_date(F.col("year"), F.col("month"), F.col("day")))
+        readable = F.coalesce(*COLUMNS).isNotNull()
+        scored = model.score(fitted, parsed).select("partition", "offset", F.when(readable, F.col("score")).alias("score"), "is_fraud")
+        scored.write.mode("overwrite").parquet(f"{target}/batch={batch_id}")
+
+    writer = records.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
+    return _trigger(writer, trigger).start()
+
+
 def landing_file_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """New CSV files in ``folder`` as a stream of their lines. The file source's checkpoint
     remembers which files were processed, so each is read once, even across restarts."""

@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 from cardflow.plans import rates, streams, transactions
 from cardflow.plans.topic import parsed_records
 from cardflow.functions.messages import parse_messages
-from cardflow.operators import reports, rules
-from cardflow.schema import TOPIC_SCHEMA
+from cardflow.operators import model, reports, rules
+from cardflow.schema import COLUMNS, TOPIC_SCHEMA
 from cardflow.streaming import jobs
 from tests.compare import rows_of
 
@@ -55,3 +55,18 @@ def test_storing_stream_equals_asof_pricing(spark, data_root):
     priced = rates.priced_records(spark, tables).where(F.col("rate").isNotNull())
     cols = streamed.columns
     assert rows_of(streamed) == rows_of(priced.select(*cols))
+
+
+def test_fraud_scores_miss_no_record_after_a_restart(spark, data_root, tmp_path):
+    history = spark.read.parquet(f"{data_root}/sf0.001/card_txns.parquet")
+    model.fraud_pipeline(max_iter=2, max_depth=3).fit(model.with_features(model.labelled(history))).write().save(f"{tmp_path}/model")
+    records = spark.read.parquet(f"{data_root}/odd/txn_messages.parquet")
+    for half in (0, 1):
+        records.where(F.col("offset") % 2 == half).write.mode("append").parquet(f"{tmp_path}/topic")
+        stream = spark.readStream.schema(TOPIC_SCHEMA).parquet(f"{tmp_path}/topic")
+        jobs.start_fraud_scores(stream, f"{tmp_path}/model", f"{tmp_path}/scores", f"{tmp_path}/checkpoint", "available_now").awaitTermination()
+    scores = spark.read.parquet(f"{tmp_path}/scores")
+    assert scores.count() == records.count()
+    unread = parse_messages(records, ["partition", "offset"]).where(F.coalesce(*COLUMNS).isNull()).select("partition", "offset")
+    assert rows_of(scores.where("score IS NULL").select("partition", "offset")) == rows_of(unread)
+    assert scores.where("score < 0 OR score > 1").count() == 0
