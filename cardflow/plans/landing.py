@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from cardflow.functions.messages import encode_value
@@ -24,13 +24,13 @@ def landing_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "txn_lines").select("file_name", "line_no", "line")
 
 
-def scan_landing_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
+def scan_landing_csv(spark: SparkSession, tables_dir: str, counts: Observation | None = None) -> DataFrame:
     """Well-formed landing records as the 15 text columns, bound by header name.
 
-    Short, long and blank records are dropped; ``validate_landing_files``
-    reports how many per file.
+    Short, long and blank records are dropped. How many is counted on the way and can be read from
+    ``counts`` after the first action on the result; ``validate_landing_files`` reports it per file.
     """
-    return ops.good_transactions(landing_lines(spark, tables_dir))
+    return ops.good_transactions(landing_lines(spark, tables_dir), counts=counts or Observation("landing records"))
 
 
 def load_transaction_files(spark: SparkSession, path: str, target: str | None = None) -> DataFrame:

@@ -2,10 +2,11 @@ import csv
 import io
 import random
 
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from cardflow.operators import landing, store as store_ops
-from cardflow.plans.landing import load_transaction_files
+from cardflow.plans.landing import load_transaction_files, scan_landing_csv, validate_landing_files
 from cardflow.schema import COLUMNS, FIELD_NAMES, PROCESSED_COLUMNS
 from cardflow.sources import store as sink
 
@@ -102,3 +103,11 @@ def test_files_with_other_column_orders_load_alike(spark, tmp_path):
     assert folder[0].zip == "" and folder[0].merchant_city == 'Salem, "East"' and folder[0].user_id == "v0"
     assert load_transaction_files(spark, f"{tmp_path}/in/b.csv").collect() == folder[:1]
     assert {(r.good, r.short, r.long) for r in spark.read.parquet(f"{tmp_path}/out/files").collect()} == {(1, 1, 1)}
+
+
+def test_scan_counts_what_it_drops(spark, data_root):
+    tables, counts = f"{data_root}/sf0.001", Observation("counts")
+    kept = scan_landing_csv(spark, tables, counts).count()
+    report = validate_landing_files(spark, tables).agg(F.sum("good"), F.sum(F.col("short") + F.col("long") + F.col("blank"))).first()
+    assert (counts.get["kept"], counts.get["dropped"]) == tuple(report) and kept == report[0]
+    assert report[1] > 0
