@@ -60,19 +60,38 @@ def rate_asof(left: DataFrame, time_col: str, pages: DataFrame, bucket_seconds:
     return known_rate_asof(left, time_col, valid_rates(pages), bucket_seconds)
 
 
-def known_rate_asof(left: DataFrame, time_col: str, rates: DataFrame, bucket_seconds: int = 3600) -> DataFrame:
-    """:func:`rate_asof` with rates already read from their pages (fetch_id, fetched_at, rate)."""
+def known_rate_asof(left: DataFrame, time_col: str, rates: DataFrame, bucket_seconds: int = 3600,
+                    payload: tuple[str, ...] = ("fetch_id", "rate")) -> DataFrame:
+    """:func:`rate_asof` with rates already read from their pages (fetch_id, fetched_at, rate); adds ``payload``."""
     return asof_join(
         left, rates,
         left_key=F.struct(F.col(time_col).alias("t"), F.lit(_MAX_ID).alias("i")),
         left_pos=time_position(F.col(time_col)),
         right_key=F.struct(F.col("fetched_at").alias("t"), F.col("fetch_id").alias("i")),
         right_pos=time_position(F.col("fetched_at")),
-        payload=["fetch_id", "rate"],
+        payload=list(payload),
         bucket_width=bucket_seconds * 1_000_000,
     )
 
 
+def corrected_rates(rates: DataFrame, times_off: int = 10) -> DataFrame:
+    """(fetch_id, fetched_at, old_rate, rate) of fetches with a rate: ``rate`` is what should have been used.
+
+    ``rates`` has (fetch_id, fetched_at, rate), one row a fetch. A rate more than ``times_off`` times below or above
+    the median was misread, as when a dot marks the thousands; the last sound one fetched before takes its place,
+    null if there is none.
+    """
+    median = rates.agg(F.median("rate").cast("decimal(26,7)")).first()[0]
+    middle = F.lit(median).cast("decimal(26,7)")
+    misread = (F.col("rate") * times_off < middle) | (F.col("rate") > middle * times_off)
+    sound = rates.where(~misread)
+    wrong = rates.where(misread).select(
+        F.col("fetch_id").alias("wrong_id"), F.col("fetched_at").alias("wrong_at"), F.col("rate").alias("old_rate"))
+    fixed = known_rate_asof(wrong, "wrong_at", sound).select(
+        F.col("wrong_id").alias("fetch_id"), F.col("wrong_at").alias("fetched_at"), "old_rate", "rate")
+    return sound.select("fetch_id", "fetched_at", F.col("rate").alias("old_rate"), "rate").unionByName(fixed)
+
+
 def outages(pages: DataFrame, bucket_seconds: int = 3600) -> DataFrame:
     """Maximal runs of consecutive fetches without a valid rate.
 
