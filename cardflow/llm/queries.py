@@ -46,9 +46,9 @@ def boilerplate_line_removal(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def repeated_byte_strings(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """What remains of every document without the 400-byte strings that occur more than once."""
+    """What remains of every document without the 400-byte strings that occur more than once, and where these were."""
     cut = suffix_repeats.remove_repeats(read_table(spark, tables_dir, "documents"), length=400)
-    return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+    return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"), "removed")
 
 
 def copied_word_windows(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -196,27 +196,29 @@ def repeated_spans(docs: DataFrame, length: int = 400) -> DataFrame:
 
 
 def remove_repeats(docs: DataFrame, length: int = 400) -> DataFrame:
-    """(doc_id, n_bytes, n_removed, n_spans, kept) for every row of ``docs``.
+    """(doc_id, n_bytes, n_removed, n_spans, kept, removed) for every row of ``docs``.
 
     Each text is taken as UTF-8 bytes, null as none. Every byte covered by a string of ``length`` bytes
     that also starts anywhere else, in the same text or another row's, is removed, judged on the texts
-    as given; ``n_spans`` counts the maximal removed runs and ``kept`` is what remains, in order. A
-    repeated row is a copy like any other. Other columns of ``docs`` are ignored.
+    as given; ``removed`` lists the maximal removed runs (start, end), ``n_spans`` is their number, and
+    ``kept`` is what remains, in order. A repeated row is a copy like any other. Other columns of ``docs`` are ignored.
     """
 
-    @F.pandas_udf("n_bytes long, n_removed long, n_spans long, kept binary")
+    @F.pandas_udf("n_bytes long, n_removed long, kept binary, starts array<long>, ends array<long>")
     def cut(texts: pd.Series, starts: pd.Series, ends: pd.Series) -> pd.DataFrame:
         rows = []
         for text, start, end in zip(texts, starts, ends, strict=True):
             if start is None:
-                rows.append((len(text), 0, 0, text))
+                rows.append((len(text), 0, text, [], []))
                 continue
             gone = covered((np.asarray(start), np.asarray(end)), len(text))
-            runs = int(gone[0]) + int(np.count_nonzero(gone[1:] & ~gone[:-1]))
-            rows.append((len(text), int(gone.sum()), runs, np.frombuffer(text, np.uint8)[~gone].tobytes()))
-        return pd.DataFrame(rows, columns=["n_bytes", "n_removed", "n_spans", "kept"])
+            edges = np.flatnonzero(np.diff(gone, prepend=False, append=False))
+            rows.append((len(text), int(gone.sum()), np.frombuffer(text, np.uint8)[~gone].tobytes(), edges[::2], edges[1::2]))
+        return pd.DataFrame(rows, columns=["n_bytes", "n_removed", "kept", "starts", "ends"])
 
     spans = (repeated_spans(docs, length).groupBy("doc_id", "code")
              .agg(F.collect_set(F.struct("start", "end")).alias("spans"))
              .select("doc_id", "code", F.col("spans.start").alias("starts"), F.col("spans.end").alias("ends")))
-    return with_lists(docs, spans, "left").select("doc_id", cut("text", "starts", "ends").alias("cut")).select("doc_id", "cut.*")
+    return with_lists(docs, spans, "left").select("doc_id", cut("text", "starts", "ends").alias("cut")).select(
+        "doc_id", "cut.n_bytes", "cut.n_removed", F.size("cut.starts").cast("long").alias("n_spans"), "cut.kept",
+        F.transform(F.arrays_zip("cut.starts", "cut.ends"), lambda s: F.struct(s["starts"].alias("start"), s["ends"].alias("end"))).alias("removed"))
