@@ -48,8 +48,11 @@ def test_removed_bytes_equal_brute_force(spark, length, together, monkeypatch):
         runs = sum(g and (i == 0 or not gone[i - 1]) for i, g in enumerate(gone))
         want[k] = (len(d), sum(gone), runs, bytes(b for b, g in zip(d, gone) if not g))
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
-    got = {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in remove_repeats(docs, length).collect()}
-    assert got == want
+    rows = remove_repeats(docs, length).collect()
+    assert {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in rows} == want
+    for row in rows:
+        ends = [0, *[x for run in row.removed for x in run], row.n_bytes]
+        assert b"".join(data[row.doc_id][a:b] for a, b in zip(ends[::2], ends[1::2])) == bytes(row.kept)
     assert sum(w[1] for w in want.values()) > 500
 
 
