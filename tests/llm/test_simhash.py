@@ -70,6 +70,13 @@ def test_links_connect_exactly_the_close_fingerprints(spark, monkeypatch):
     assert {i: find(i) for i in values} == components(values, 4)
 
 
+def test_cells_are_never_sent_whole_to_every_executor(spark, tmp_path):
+    spark.range(1000).selectExpr("xxhash64(id) AS fingerprint").write.parquet(f"{tmp_path}/prints")
+    shared = simhash.shared_cells(spark.read.parquet(f"{tmp_path}/prints"), 4, 8)
+    shared.collect()
+    assert "Broadcast" not in shared._jdf.queryExecution().executedPlan().toString()
+
+
 def test_odd_rows_and_clashing_columns(spark):
     text = " ".join(f"w{i}" for i in range(300))
     rows = [(3, text, "p"), (5, text, "q"), (5, text, "q"), (9, text + " end", None), (None, text, None),
