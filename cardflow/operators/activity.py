@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cardflow.functions.dates import calendar_date, event_time
-from cardflow.operators.scan import running_aggregate
+from cardflow.operators.scan import running_aggregates
+from cardflow.sources.workspace import written
 
 CARD = ["user_id", "card"]
 
@@ -78,9 +79,10 @@ def refunds_above_purchases(settled: DataFrame) -> DataFrame:
     spent = F.greatest("amount_usd", F.lit(0))
     per_minute = with_event_minute(settled).groupBy(*CARD, "merchant_name", "minute").agg(
         F.sum(spent).alias("spent"), F.sum(spent - F.col("amount_usd")).alias("returned"))
-    for amount, total in (("spent", "paid_usd"), ("returned", "refunded_usd")):
-        per_minute = running_aggregate(per_minute, [*CARD, "merchant_name"], "minute", amount, total)
-    return per_minute.where((F.col("returned") > 0) & (F.col("refunded_usd") > F.col("paid_usd"))).select(
+    # The running sums go over these rows twice; dates and amounts are read only once.
+    totals = running_aggregates(written(per_minute, "card-minutes"), [*CARD, "merchant_name"], "minute",
+                                {"spent": "paid_usd", "returned": "refunded_usd"})
+    return totals.where((F.col("returned") > 0) & (F.col("refunded_usd") > F.col("paid_usd"))).select(
         *CARD, "merchant_name", minute_to_ts(F.col("minute")).alias("at"),
         *[F.col(c).cast("decimal(22,2)").alias(c) for c in ("paid_usd", "refunded_usd")])
 

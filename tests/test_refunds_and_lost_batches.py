@@ -64,3 +64,12 @@ def test_days_are_utc_days(spark, data_root):
         assert sorted(map(tuple, rates.unpriced_transactions(spark, tables).collect())) == want
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
+def test_running_sums_go_over_counted_minutes_not_the_transactions(spark, tmp_path):
+    rows = [("1", "0", "m", "2024", "1", "2", "10:00", 5), ("1", "0", "m", "2024", "1", "2", "10:01", -7)]
+    columns = "user_id string, card string, merchant_name string, year string, month string, day string, time string, amount_usd int"
+    spark.createDataFrame(rows, columns).withColumn("amount_usd", F.col("amount_usd").cast("decimal(18,2)")).write.parquet(f"{tmp_path}/settled")
+    found = activity.refunds_above_purchases(spark.read.parquet(f"{tmp_path}/settled"))
+    assert [(int(r.paid_usd), int(r.refunded_usd)) for r in found.collect()] == [(5, 7)]
+    assert found.inputFiles() and not any(str(tmp_path / "settled") in f for f in found.inputFiles())
