@@ -71,3 +71,10 @@ def test_phone_numbers_without_a_plus_are_found_and_order_numbers_left(spark):
     held_out = proposals(texts("", 200)).where("NOT valid")
     found = [r.doc % 2 == 0 for r in model.accepted(held_out).collect()]
     assert sum(found) >= 0.9 * 100 and sum(found) >= 0.95 * len(found)
+
+
+def test_every_proposal_that_a_rule_decides_is_learned_from(spark):
+    # Order numbers and a phone number made up for the test.
+    docs = spark.range(9000).selectExpr("id AS doc", "if(id % 9 = 0, '+49 170 5550123', concat('order ', 10000000 + id)) AS text")
+    rows = personal_data.known_proposals(personal_data.candidates(docs))
+    assert {r.label: r.times for r in rows.groupBy("label").agg({"times": "sum"}).toDF("label", "times").collect()} == {0.0: 8000, 1.0: 1000}
