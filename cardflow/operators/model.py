@@ -24,6 +24,8 @@ CATEGORICAL = ["use_chip", "mcc", "merchant_state", "errors"]
 
 #: Text features are hashed to this many categories, whatever the number of their values.
 CATEGORIES = 500
+#: Most training rows in one task, about; they take some 300 bytes each.
+TASK_ROWS = 250_000
 
 
 def labelled(df: DataFrame) -> DataFrame:
@@ -65,7 +67,15 @@ def fraud_pipeline(max_iter: int = 20, max_depth: int = 5, seed: int = 7) -> Pip
 
 
 def train(train_rows: DataFrame, **settings) -> PipelineModel:
-    return fraud_pipeline(**settings).fit(with_features(train_rows))
+    """Fit the pipeline. Each task keeps its rows in memory, so large histories are dealt out to more tasks."""
+    features = with_features(train_rows)
+    rows = features.select("label", *[c for c in features.columns if c.startswith(("f_", "c_"))])
+    tasks = -(-train_rows.count() // TASK_ROWS)
+    rows = (rows.repartition(tasks) if tasks > train_rows.sparkSession.sparkContext.defaultParallelism else rows).persist()
+    try:
+        return fraud_pipeline(**settings).fit(rows)
+    finally:
+        rows.unpersist()
 
 
 def score(model: PipelineModel, rows: DataFrame) -> DataFrame:

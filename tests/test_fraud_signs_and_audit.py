@@ -5,7 +5,9 @@ import json
 import random
 from decimal import Decimal
 
-from cardflow.operators import activity, batches, rules
+from pyspark.sql import functions as F
+
+from cardflow.operators import activity, batches, model, rules
 from cardflow.schema import COLUMNS, FIELD_NAMES
 
 START = dt.datetime(2026, 2, 27, 22)
@@ -75,3 +77,15 @@ def test_audit_accounts_for_every_record(spark):
         ("r", 0, 3, 0, 1, 0, 1, 0, 0, 1, None, None),
         ("r", 1, 4, 1, 0, 0, 0, 1, 1, 1, rate, Decimal("50001.25")),
         ("r", 2, 0, 0, 0, 0, 0, 0, 0, 0, rate, Decimal("0.00"))]
+
+
+def test_large_histories_are_dealt_out_to_more_training_tasks(spark, monkeypatch):
+    class Fitted:
+        def fit(self, rows):
+            return rows.rdd.getNumPartitions()
+
+    monkeypatch.setattr(model, "TASK_ROWS", 10)
+    monkeypatch.setattr(model, "fraud_pipeline", Fitted)
+    columns = {c: F.lit("1") for c in ("year", "month", "day", "time", "amount", "use_chip", "mcc", "merchant_state", "merchant_city", "errors")}
+    rows = spark.range(200).withColumns(columns).withColumns({"is_fraud": F.lit("No")})
+    assert model.train(model.labelled(rows.withColumn("year", F.lit("2024")))) == 20
