@@ -18,7 +18,7 @@ from cardflow.functions.dates import calendar_date
 from cardflow.operators.store import parse_records
 from cardflow.schema import PROCESSED_COLUMNS
 from cardflow.sources import versions
-from cardflow.sources.csvfiles import csv_records, read_lines
+from cardflow.sources.csvfiles import csv_records, few_listing_tasks, read_lines
 from cardflow.sources.workspace import written
 
 FILES = "path string, file_path string, bytes long, modified timestamp, records long, undated long, first_date date, last_date date"
@@ -33,7 +33,9 @@ def exactly(path: str) -> str:
 def listing(spark: SparkSession, folder: str) -> DataFrame:
     """The files below a folder: path, file_path (as Spark's readers name it), bytes and modified."""
     # Without its content column this source opens no file.
-    return spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(folder).select(
+    with few_listing_tasks(spark):
+        files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(folder)
+    return files.select(
         "path", F.col("_metadata.file_path").alias("file_path"), F.col("_metadata.file_size").alias("bytes"),
         F.col("_metadata.file_modification_time").alias("modified"))
 

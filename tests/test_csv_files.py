@@ -7,6 +7,7 @@ import pytest
 from cardflow.plans.landing import load_transaction_files
 from cardflow.schema import COLUMNS, FIELD_NAMES
 from cardflow.sources.csvfiles import csv_records, read_lines
+from cardflow.sources.storefiles import listing
 
 
 @pytest.fixture
@@ -58,3 +59,27 @@ def test_records_know_their_first_line(spark, tmp_path, small_blocks):
 def test_empty_file(spark, tmp_path):
     (tmp_path / "a.csv").write_text("")
     assert load_transaction_files(spark, f"{tmp_path}/a.csv").count() == 0
+
+
+def test_many_folders_are_listed_in_few_tasks(spark, tmp_path):
+    for i in range(60):
+        (tmp_path / f"in/{i}").mkdir(parents=True)
+        (tmp_path / f"in/{i}/a.csv").write_text(f"{i}\n")
+    context = spark.sparkContext
+    for name, read in (("lines", read_lines), ("files", listing)):
+        context.setJobGroup(f"listing-{name}", name)
+        found = read(spark, f"{tmp_path}/in")
+        jobs = [context.statusTracker().getJobInfo(j) for j in context.statusTracker().getJobIdsForGroup(f"listing-{name}")]
+        context.setJobGroup("tests", "tests")
+        tasks = [context.statusTracker().getStageInfo(s).numTasks for job in jobs for s in job.stageIds]
+        assert tasks and max(tasks) <= 4 * context.defaultParallelism
+        assert found.count() == 60
+
+
+def test_only_files_with_records_over_several_lines_are_read_for_these(spark, tmp_path):
+    (tmp_path / "a.csv").write_text('h\n"two\nlines"\n')
+    (tmp_path / "b.csv").write_text("h\none\n")
+    records = csv_records(read_lines(spark, str(tmp_path)))
+    assert sorted(r.text for r in records.collect()) == ['"two\nlines"', "h", "h", "one"]
+    scans = records._jdf.queryExecution().optimizedPlan().toString()
+    assert scans.count("a.csv") >= 1 and "b.csv" not in scans
