@@ -1,5 +1,6 @@
 import random
 from collections import Counter
+from glob import glob
 
 import numpy as np
 import pytest
@@ -84,3 +85,13 @@ def test_rows_without_id_repeated_rows_and_empty_tables(spark):
     assert sorted(r.n_removed for r in remove_copied(docs).collect()) == [0, 0, 90, 90]
     none = spark.createDataFrame([], "doc_id long, text string")
     assert remove_repeats(none).count() == remove_copied(none).count() == 0
+
+
+def test_large_tables_between_steps_are_removed(spark, tmp_path):
+    text = " ".join(f"w{i}" for i in range(60))
+    docs = spark.createDataFrame([(1, text), (2, "new " + text)], "doc_id long, text string")
+    root = spark.conf.get("spark.checkpoint.dir")
+    before = {name: set(glob(f"{root}/cardflow/{name}/*")) for name in ("anchors", "boundary-windows", "repeated-anchors")}
+    assert [r.n_removed for r in remove_copied(docs).orderBy("doc_id").collect()] == [0, 60]
+    left = {name: set(glob(f"{root}/cardflow/{name}/*")) - old for name, old in before.items()}
+    assert not left["anchors"] and not left["boundary-windows"] and left["repeated-anchors"]
