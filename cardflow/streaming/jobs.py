@@ -301,9 +301,14 @@ def start_landing(lines: DataFrame, file_name, target: str, checkpoint: str, tri
     """Parse each micro-batch of new landing files into transactions and
     write them to ``target/batch=<id>``. Large files are parsed by many tasks."""
     def process(batch: DataFrame, batch_id: int) -> None:
-        records, _ = landing.file_transactions(batch)
-        kept = records.where("kept").select(file_name.alias("file_name"), "line_no", *COLUMNS)
-        kept.write.mode("overwrite").parquet(f"{target}/batch={batch_id}")
+        # Records are put together in several passes over the lines; the files are opened only in the first.
+        batch = batch.persist()
+        try:
+            records, _ = landing.file_transactions(batch)
+            kept = records.where("kept").select(file_name.alias("file_name"), "line_no", *COLUMNS)
+            kept.write.mode("overwrite").parquet(f"{target}/batch={batch_id}")
+        finally:
+            batch.unpersist()
 
     writer = lines.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
     return _trigger(writer, trigger).start()

@@ -3,11 +3,13 @@ import io
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from cardflow.plans.landing import load_transaction_files
 from cardflow.schema import COLUMNS, FIELD_NAMES
-from cardflow.sources.csvfiles import csv_records, read_lines
+from cardflow.sources.csvfiles import csv_records, first_records, read_lines
 from cardflow.sources.storefiles import listing
+from cardflow.streaming import jobs
 
 
 @pytest.fixture
@@ -83,3 +85,26 @@ def test_only_files_with_records_over_several_lines_are_read_for_these(spark, tm
     assert sorted(r.text for r in records.collect()) == ['"two\nlines"', "h", "h", "one"]
     scans = records._jdf.queryExecution().optimizedPlan().toString()
     assert scans.count("a.csv") >= 1 and "b.csv" not in scans
+
+
+def test_first_records_are_those_of_all_records(spark, tmp_path, small_blocks):
+    for name, text in (("a", "h,i\r\n1,2\r\n"), ("b", '"two\n' + "x\n" * 200 + 'lines"\nlast\n'), ("c", ""), ("d", "\n\n"), ("e", '"open\nto the end')):
+        (tmp_path / name).write_bytes(text.encode())
+    lines = read_lines(spark, str(tmp_path))
+    records = csv_records(lines)
+    got = first_records(lines, records)
+    assert got.columns == records.columns
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, records.where("line_no = 1").collect()))
+    assert got.count() == 4
+
+
+def test_landing_stream_reads_each_line_once(spark, tmp_path):
+    (tmp_path / "in").mkdir()
+    for i in range(3):
+        rows = [FIELD_NAMES] + [[f"{f}{i}" if f != "Merchant City" else "two\nlines" for f in FIELD_NAMES]] * 5
+        (tmp_path / f"in/{i}.csv").write_text(written_csv(rows, "\n"))
+    stream = jobs.landing_file_stream(spark, f"{tmp_path}/in", max_files_per_trigger=2)
+    query = jobs.start_landing(stream, F.col("file_path"), f"{tmp_path}/out", f"{tmp_path}/checkpoint", trigger="available_now")
+    query.awaitTermination()
+    assert sum(p["numInputRows"] for p in query.recentProgress) == 3 * 11
+    assert spark.read.parquet(f"{tmp_path}/out").count() == 3 * 5
